@@ -67,14 +67,13 @@ WHERE l.price > 0 AND s.price > 0 AND (l.price / s.price > 2 OR l.price / s.pric
 """
 
 MARKET_MOVERS_SQL = """
+WITH moves AS (SELECT id, symbol, coalesce(price_change_percentage_24h, 0) AS change FROM market_snapshot)
 (SELECT 'gainer' AS direction,
-        CAST(row_number() OVER (ORDER BY price_change_percentage_24h DESC, id ASC) AS INTEGER) AS rank,
-        id, symbol, price_change_percentage_24h AS change
- FROM market_snapshot ORDER BY price_change_percentage_24h DESC, id ASC LIMIT 10)
+        CAST(row_number() OVER (ORDER BY change DESC, id ASC) AS INTEGER) AS rank, id, symbol, change
+ FROM moves ORDER BY change DESC, id ASC LIMIT 10)
 UNION ALL
-(SELECT 'loser', CAST(row_number() OVER (ORDER BY price_change_percentage_24h ASC, id ASC) AS INTEGER),
-        id, symbol, price_change_percentage_24h
- FROM market_snapshot ORDER BY price_change_percentage_24h ASC, id ASC LIMIT 10)
+(SELECT 'loser', CAST(row_number() OVER (ORDER BY change ASC, id ASC) AS INTEGER), id, symbol, change
+ FROM moves ORDER BY change ASC, id ASC LIMIT 10)
 """
 
 MARKET_DOMINANCE_SQL = """

@@ -18,7 +18,8 @@ def _numbered(rows: DataFrame, name: str, *order) -> DataFrame:
 
 def market_movers(snapshot: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` biggest 24-hour gainers and losers: ``(direction, rank, id, symbol, change)``."""
-    change = F.col("price_change_percentage_24h")
+    # An absent measure is stored as 0, so a NULL ranks as 0.
+    change = F.coalesce(F.col("price_change_percentage_24h"), F.lit(0.0))
     base = snapshot.select("id", "symbol", change.alias("change"))
     gainers = _numbered(base.orderBy(F.desc("change"), F.asc("id")).limit(k), "rank", F.desc("change"), F.asc("id"))
     losers = _numbered(base.orderBy(F.asc("change"), F.asc("id")).limit(k), "rank", F.asc("change"), F.asc("id"))
