@@ -200,6 +200,15 @@ def _parse_chart(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", _status_reason(parsed, ok))
 
 
+def chart_rejects(responses: DataFrame) -> DataFrame:
+    """Refused chart responses: ``(response_id, coin_id, fetched_at, status, reason)``."""
+    return (
+        _parse_chart(responses)
+        .where(F.col("reason").isNotNull())
+        .select("response_id", "coin_id", "fetched_at", "status", "reason")
+    )
+
+
 def chart_points(responses: DataFrame) -> DataFrame:
     """Daily points of accepted charts: ``(coin_id, fetched_at, response_id, position, date, price, ...)``.
 
