@@ -100,7 +100,7 @@ def _block_pair_correlations(min_days: int):
     pair at once, the sums over the dates both symbols share.
     """
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         block_a, block_b = key
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1] if block_a != block_b else left
