@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -271,7 +273,9 @@ def unpriced_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open spine positions the valuation drops for lack of a positive price."""
     ledger, history, snapshot = _inputs(spark, base_dir)
     positions = holdings.daily_holdings(ledger, SPINE_END, SPINE_DAYS)
-    return pricing.unpriced_positions(positions, pricing.price_table(history, snapshot, TODAY))
+    first_day = (SPINE_END - dt.timedelta(days=SPINE_DAYS - 1)).date()
+    in_spine = history.where((F.col("date") >= F.lit(first_day)) & (F.col("date") <= F.lit(SPINE_END.date())))
+    return pricing.unpriced_positions(positions, pricing.price_table(in_spine, snapshot, TODAY))
 
 
 def _totals(spark: SparkSession, base_dir: str) -> DataFrame:

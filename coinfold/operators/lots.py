@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinfold.functions.timeutil import ntz_literal
-from coinfold.operators.scan import BLOCK, DEFAULT_ROWS_PER_BLOCK, carry_last, range_blocks
+from coinfold.operators.scan import BLOCK, DEFAULT_ROWS_PER_BLOCK, block_count, carry_last, range_blocks
 from coinfold.schemas import AMOUNT
 
 LOT = 0
@@ -59,10 +59,10 @@ def lot_events(ledger: DataFrame) -> DataFrame:
     return lots.unionByName(sales)
 
 
-def fifo_positions(events: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def fifo_positions(events: DataFrame, blocks: int) -> DataFrame:
     """Events with their interval ``[start, end)`` on the cumulative-quantity axis."""
     order = ["date", "kind"]
-    blocked = range_blocks(events, ["currency", *order], rows_per_block)
+    blocked = range_blocks(events, ["currency", *order], blocks)
     inside = Window.partitionBy("currency", BLOCK).orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = inside.rowsBetween(Window.unboundedPreceding, -1)
@@ -78,29 +78,33 @@ def fifo_positions(events: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLO
         F.max("g_loc").over(upto).alias("m_loc"),
         F.max("g_loc").over(prior).alias("m_prev"),
     )
-    # What every block inherits from the blocks of the same currency before it.
-    before = Window.partitionBy("currency").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = local.groupBy("currency", BLOCK).agg(
-        _amount(F.sum(received)).alias("r_tot"),
-        _amount(F.sum(sold)).alias("s_tot"),
-        F.max("g_loc").alias("m_max"),
-    )
-    blocks = blocks.select(
-        "currency",
-        BLOCK,
-        "m_max",
-        _amount(F.coalesce(F.sum("r_tot").over(before), F.lit(0))).alias("r_off"),
-        _amount(F.coalesce(F.sum("s_tot").over(before), F.lit(0))).alias("s_off"),
-    ).withColumn("g_blk", _amount(F.col("s_off") - F.col("r_off") + F.col("m_max")))
-    blocks = blocks.withColumn(
-        "d_off", _amount(F.greatest(F.coalesce(F.max("g_blk").over(before), F.lit(0)), F.lit(0)))
-    )
-    joined = local.join(blocks.drop("m_max", "g_blk"), ["currency", BLOCK])
+    zero = F.lit(0).cast(AMOUNT)
+    if blocks <= 1:
+        joined = local.select("*", zero.alias("r_off"), zero.alias("s_off"), zero.alias("d_off"))
+    else:
+        # What every block inherits from the blocks of the same currency before it.
+        before = Window.partitionBy("currency").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        summary = local.groupBy("currency", BLOCK).agg(
+            _amount(F.sum(received)).alias("r_tot"),
+            _amount(F.sum(sold)).alias("s_tot"),
+            F.max("g_loc").alias("m_max"),
+        )
+        summary = summary.select(
+            "currency",
+            BLOCK,
+            "m_max",
+            _amount(F.coalesce(F.sum("r_tot").over(before), zero)).alias("r_off"),
+            _amount(F.coalesce(F.sum("s_tot").over(before), zero)).alias("s_off"),
+        ).withColumn("g_blk", _amount(F.col("s_off") - F.col("r_off") + F.col("m_max")))
+        summary = summary.withColumn(
+            "d_off", _amount(F.greatest(F.coalesce(F.max("g_blk").over(before), zero), zero))
+        )
+        joined = local.join(summary.drop("m_max", "g_blk"), ["currency", BLOCK])
     lift = F.col("s_off") - F.col("r_off")
     cum_r = _amount(F.col("r_off") + F.col("r_loc"))
     cum_s = _amount(F.col("s_off") + F.col("s_loc"))
-    excess = _amount(F.greatest(F.col("d_off"), lift + F.col("m_loc"), F.lit(0)))
-    excess_before = _amount(F.greatest(F.col("d_off"), F.coalesce(lift + F.col("m_prev"), F.col("d_off")), F.lit(0)))
+    excess = _amount(F.greatest(F.col("d_off"), lift + F.col("m_loc"), zero))
+    excess_before = _amount(F.greatest(F.col("d_off"), F.coalesce(lift + F.col("m_prev"), F.col("d_off")), zero))
     start = F.when(F.col("kind") == LOT, cum_r - F.col("qty")).otherwise(cum_s - F.col("qty") - excess_before)
     end = F.when(F.col("kind") == LOT, cum_r).otherwise(cum_s - excess)
     return joined.select(
@@ -108,28 +112,18 @@ def fifo_positions(events: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLO
     )
 
 
-def fifo_matches(positions: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """One row per matching (lot, sale): ``(currency, quantity, lot..., sale...)``."""
-    null_lot = F.lit(None).cast("struct<date:timestamp_ntz,end:decimal(38,18),qty:decimal(38,18),basis:decimal(38,18)>")
-    null_sale = F.lit(None).cast(
-        "struct<date:timestamp_ntz,end:decimal(38,18),qty:decimal(38,18),basis:decimal(38,18),realized:decimal(38,18)>"
-    )
-    lots = positions.where(F.col("kind") == LOT).select(
-        "currency",
-        F.col("start").alias("pos"),
-        "kind",
-        F.struct("date", "end", "qty", "basis").alias("lot"),
-        null_sale.alias("sale"),
-    )
-    sales = positions.where((F.col("kind") == SALE) & (F.col("end") > F.col("start"))).select(
+def fifo_matches(positions: DataFrame, blocks: int) -> DataFrame:
+    """One row per matching (lot, sale): ``(currency, quantity, lot, sale)``."""
+    is_lot = F.col("kind") == LOT
+    starts = positions.where(is_lot | (F.col("end") > F.col("start"))).select(
         "currency",
         F.col("start").alias("pos"),
         "kind",
-        null_lot.alias("lot"),
-        F.struct("date", "end", "qty", "basis", "realized").alias("sale"),
+        F.when(is_lot, F.struct("date", "end", "qty", "basis")).alias("lot"),
+        F.when(~is_lot, F.struct("date", "end", "qty", "basis", "realized")).alias("sale"),
     )
-    starts = range_blocks(lots.unionByName(sales), ["currency", "pos", "kind"], rows_per_block)
-    current = carry_last(starts, "currency", ["pos", "kind"], ["lot", "sale"])
+    blocked = range_blocks(starts, ["currency", "pos", "kind"], blocks)
+    current = carry_last(blocked, "currency", ["pos", "kind"], ["lot", "sale"], blocks)
     overlap = _amount(F.least(F.col("lot.end"), F.col("sale.end")) - F.col("pos"))
     return current.where(F.col("lot").isNotNull() & F.col("sale").isNotNull()).select(
         "currency", overlap.alias("quantity"), "lot", "sale"
@@ -142,7 +136,9 @@ def _as_double(c: Column) -> Column:
 
 def lot_disposals(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Sales matched to earlier lots: quantity, dates, basis, proceeds, return and term."""
-    matches = fifo_matches(fifo_positions(lot_events(ledger), rows_per_block), rows_per_block)
+    events = lot_events(ledger)
+    blocks = block_count(events, rows_per_block)
+    matches = fifo_matches(fifo_positions(events, blocks), blocks)
     quantity = _as_double(F.col("quantity"))
     proceeds = _as_double(F.col("sale.basis") + F.col("sale.realized")) * quantity / _as_double(F.col("sale.qty"))
     cost_basis = _as_double(F.col("lot.basis")) * quantity / _as_double(F.col("lot.qty"))
@@ -166,7 +162,8 @@ def open_lots(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -
     matched quantity, so a lot keeps ``end - max(start, matched)``; no pair
     join is needed.
     """
-    positions = fifo_positions(lot_events(ledger), rows_per_block)
+    events = lot_events(ledger)
+    positions = fifo_positions(events, block_count(events, rows_per_block))
     matched = positions.where(F.col("kind") == SALE).groupBy("currency").agg(F.max("end").alias("matched"))
     lots = positions.where(F.col("kind") == LOT).join(matched, "currency", "left")
     remaining = _amount(F.col("end") - F.greatest(F.col("start"), F.coalesce(F.col("matched"), F.lit(0).cast(AMOUNT))))

@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (a broadcast equi-join on a constant)."""
-    return rows.withColumn("_one", F.lit(1)).join(F.broadcast(single.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def _numbered(rows: DataFrame, name: str, *order) -> DataFrame:
     # Only used on top-k outputs, so the unpartitioned window sees at most k rows.
     return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
@@ -33,29 +28,30 @@ def market_movers(snapshot: DataFrame, k: int = 10) -> DataFrame:
 
 def market_dominance(snapshot: DataFrame, k: int = 20) -> DataFrame:
     """Share of total market cap held by each of the ``k`` largest coins."""
-    total = snapshot.agg(F.sum("market_cap").alias("_total"))
+    # A scalar subquery: computed once and used as a constant, no join.
+    total = snapshot.agg(F.sum("market_cap")).scalar()
     top = _numbered(
         snapshot.orderBy(F.desc("market_cap"), F.asc("id")).limit(k).select("id", "symbol", "market_cap"),
         "position",
         F.desc("market_cap"),
         F.asc("id"),
     )
-    return _with_single_row(top, total).select(
+    return top.select(
         "position",
         "id",
         "symbol",
         "market_cap",
-        F.when(F.col("_total") != 0, F.col("market_cap") / F.col("_total")).alias("share"),
+        F.when(total != 0, F.col("market_cap") / total).alias("share"),
     )
 
 
 def stale_snapshot_rows(snapshot: DataFrame, max_age_seconds: int = 3600) -> DataFrame:
     """Rows whose ``last_updated`` is NULL or more than ``max_age_seconds`` before the newest."""
-    latest = snapshot.agg(F.max("last_updated").alias("_latest"))
-    micros = F.unix_micros("_latest") - F.unix_micros("last_updated")
+    latest = snapshot.agg(F.max("last_updated")).scalar()
+    micros = F.unix_micros(latest) - F.unix_micros("last_updated")
     age = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return (
-        _with_single_row(snapshot.select("id", "symbol", "last_updated"), latest)
+        snapshot.select("id", "symbol", "last_updated")
         .where(F.col("last_updated").isNull() | (micros > F.lit(max_age_seconds * 1_000_000)))
         .select("id", "symbol", "last_updated", age.alias("age_seconds"))
     )

@@ -24,14 +24,20 @@ BLOCK = "_block"
 DEFAULT_ROWS_PER_BLOCK = 1_000_000
 
 
-def range_blocks(df: DataFrame, order: Sequence[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Range-partition ``df`` on ``order`` into blocks of about ``rows_per_block`` rows.
+def block_count(df: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
+    """How many blocks of about ``rows_per_block`` rows ``df`` needs (one count)."""
+    return max(1, math.ceil(df.count() / max(rows_per_block, 1)))
 
-    Adds the block number ``_block``; blocks are numbered in ``order``.
+
+def range_blocks(df: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
+    """Range-partition ``df`` on ``order`` into ``blocks`` blocks and add their number ``_block``.
+
+    Blocks are numbered in ``order``. A single block needs no range shuffle:
+    every row gets block 0.
     """
+    if blocks <= 1:
+        return df.withColumn(BLOCK, F.lit(0))
     checkpoint_dir(df.sparkSession)
-    rows = df.count()
-    blocks = max(1, math.ceil(rows / max(rows_per_block, 1)))
     ranged = df.repartitionByRange(blocks, *order).withColumn(BLOCK, F.spark_partition_id())
     return ranged.checkpoint(eager=True)
 
@@ -40,12 +46,19 @@ def _within(key: str, order: Sequence[str]) -> Window:
     return Window.partitionBy(key, BLOCK).orderBy(*order)
 
 
-def carry_last(blocked: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def carry_last(
+    blocked: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], blocks: int
+) -> DataFrame:
     """Replace each of ``columns`` by its last non-NULL value so far per key, in ``order``.
 
-    ``blocked`` comes from :func:`range_blocks` on ``[key, *order]``.
+    ``blocked`` comes from :func:`range_blocks` on ``[key, *order]`` with ``blocks`` blocks.
     """
     upto = _within(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if blocks <= 1:
+        return blocked.select(
+            *[F.col(c) for c in blocked.columns if c not in columns],
+            *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in columns],
+        )
     local = blocked.select(
         "*", *[F.last(c, ignorenulls=True).over(upto).alias(f"_local_{c}") for c in columns]
     )
