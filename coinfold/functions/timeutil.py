@@ -3,7 +3,7 @@
 Ledger times carry no zone, so cutoffs are ``TIMESTAMP_NTZ`` literals built
 from text, never from Python datetimes (which Spark would shift by a zone).
 Calendar days of epoch milliseconds are computed arithmetically, so they are
-UTC days whatever the session zone is.
+UTC days whatever the session zone is; another zone can be asked for.
 """
 
 from __future__ import annotations
@@ -30,6 +30,14 @@ def utc_day_of_epoch_ms(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
 
 
+def day_of_epoch_ms(ms: Column, tz: str = "UTC") -> Column:
+    """Calendar day of an epoch-millisecond value in zone ``tz`` (UTC by default)."""
+    if tz.upper() == "UTC":
+        return utc_day_of_epoch_ms(ms)
+    utc_wall = F.timestamp_millis(ms.cast("bigint")).cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
+
+
 def month_start(c: Column) -> Column:
     """First day of the calendar month of a date or timestamp."""
     return F.trunc(F.to_date(c), "month")

@@ -99,6 +99,15 @@ def spine(end: dt.datetime, days: int) -> list[dt.datetime]:
     return [end - dt.timedelta(days=days - 1 - i) for i in range(max(days, 0))]
 
 
+def date_spine(spark, end: dt.datetime, days: int) -> DataFrame:
+    """The spine as a DataFrame ``(cutoff TIMESTAMP_NTZ, date DATE)``; empty when ``days <= 0``."""
+    if days <= 0:
+        return spark.createDataFrame([], "cutoff timestamp_ntz, date date")
+    start = end - dt.timedelta(days=days - 1)
+    cutoffs = F.sequence(ntz_literal(start), ntz_literal(end), F.make_dt_interval(F.lit(1)))
+    return spark.range(1).select(F.explode(cutoffs).alias("cutoff")).select("cutoff", F.to_date("cutoff").alias("date"))
+
+
 def _balances(legs: DataFrame, n_cutoffs: int) -> DataFrame:
     """Spread running balances over cutoff numbers.
 

@@ -29,7 +29,7 @@ from coinfold.functions.parsing import (
     measure,
     rounded_bigint,
 )
-from coinfold.functions.timeutil import utc_day_of_epoch_ms
+from coinfold.functions.timeutil import day_of_epoch_ms
 from coinfold.schemas import (
     SNAPSHOT_BIGINT_MEASURES,
     SNAPSHOT_COLUMNS,
@@ -209,9 +209,11 @@ def chart_rejects(responses: DataFrame) -> DataFrame:
     )
 
 
-def chart_points(responses: DataFrame) -> DataFrame:
+def chart_points(responses: DataFrame, tz: str = "UTC") -> DataFrame:
     """Daily points of accepted charts: ``(coin_id, fetched_at, response_id, position, date, price, ...)``.
 
+    ``date`` is the calendar day of the point's timestamp in zone ``tz``.
+
     Position ``i`` of ``prices`` sets the point and its day; market cap and
     volume come from position ``i`` of their arrays, NULL past their end.
     Points are built inside one array per chart, so the other arrays are not
@@ -224,7 +226,7 @@ def chart_points(responses: DataFrame) -> DataFrame:
         F.col("chart.prices"),
         lambda pair, i: F.struct(
             i.alias("position"),
-            utc_day_of_epoch_ms(F.get(pair, 0)).alias("date"),
+            day_of_epoch_ms(F.get(pair, 0), tz).alias("date"),
             F.get(pair, 1).alias("price"),
             F.get(F.get(caps, i), 1).alias("market_cap"),
             F.get(F.get(vols, i), 1).alias("total_volume"),
@@ -236,7 +238,7 @@ def chart_points(responses: DataFrame) -> DataFrame:
     )
 
 
-def history_from_responses(responses: DataFrame, mappings: DataFrame) -> DataFrame:
+def history_from_responses(responses: DataFrame, mappings: DataFrame, tz: str = "UTC") -> DataFrame:
     """Daily ``(symbol, date, price, market_cap, total_volume)`` per mapped ticker.
 
     The latest point per (coin id, day) is chosen before the join, so at most
@@ -244,7 +246,7 @@ def history_from_responses(responses: DataFrame, mappings: DataFrame) -> DataFra
     the result has one row per (symbol, date).
     """
     latest = (
-        chart_points(responses)
+        chart_points(responses, tz)
         .groupBy("coin_id", "date")
         .agg(
             F.max_by(

@@ -47,7 +47,7 @@ def test_cutoff_list_later_entry_wins_a_shared_day(spark, data_root):
 
 
 def _queue_matches(rows):
-    """Reference FIFO matching with explicit queues, one currency at a time."""
+    """Plain FIFO matching with explicit queues, one currency at a time."""
     events = []
     for r in rows:
         if r["received_currency"] is not None and (r["received_quantity"] or 0) > 0:

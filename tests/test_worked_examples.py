@@ -198,3 +198,19 @@ def test_ticker_resolution_statuses(spark):
     assert sorted(tuple(r) for r in report) == [
         ("one", 1, "one-a", "O"), ("one", 2, "one-b", "O2"), ("uni", 1, "uni-a", "U"), ("uni", 2, "uni-b", "U2")
     ]
+
+
+def test_chart_day_in_another_zone(spark):
+    body = json.dumps({"prices": [[1709251200000, 100]], "market_caps": [], "total_volumes": []})
+    charts = _charts(spark, [(200, body)])
+    mappings = spark.createDataFrame([("xx", "coin-x")], "symbol string, id string")
+    got = ingest.history_from_responses(charts, mappings, tz="America/New_York").collect()
+    assert [(r.date, r.price) for r in got] == [(dt.date(2024, 2, 29), 100.0)]
+
+
+def test_date_spine_keeps_time_of_day(spark):
+    from coinfold.operators.holdings import date_spine
+
+    rows = date_spine(spark, dt.datetime(2024, 3, 4, 12), 4).collect()
+    assert [r.cutoff for r in rows] == [dt.datetime(2024, 3, d, 12) for d in (1, 2, 3, 4)]
+    assert date_spine(spark, dt.datetime(2024, 3, 4, 12), 0).count() == 0
