@@ -96,6 +96,20 @@ SELECT quantity AS quantity_sold, currency, date AS date_acquired,
 FROM priced WHERE cost_basis - proceeds > 0
 """
 
+UNREALIZED_BY_TERM_SQL = f"""
+WITH {FIFO_ROWS_SQL},
+live AS ({LIVE_PRICES_SQL})
+SELECT o.currency,
+       CASE WHEN TIMESTAMP '2025-01-01 12:00:00' > o.date + INTERVAL 12 MONTH THEN 'long' ELSE 'short' END AS term,
+       count(*) AS lots, CAST(sum(o.quantity) AS DECIMAL(38,18)) AS quantity,
+       sum(CAST(o.quantity AS DOUBLE) * o.price) AS cost_basis,
+       sum(CAST(o.quantity AS DOUBLE) * l.price) AS value,
+       sum(CAST(o.quantity AS DOUBLE) * l.price) - sum(CAST(o.quantity AS DOUBLE) * o.price) AS unrealized
+FROM open o JOIN live l ON l.symbol = lower(o.currency)
+WHERE o.quantity > 0 AND l.price > 0
+GROUP BY 1, 2
+"""
+
 COIN_SUMMARY_SQL = f"""
 WITH legs AS (
     SELECT received_currency AS coin, coalesce(received_quantity, 0) AS qb, coalesce(received_cost_basis, 0) AS cb,
@@ -146,6 +160,12 @@ def loss_harvesting(spark: SparkSession, base_dir: str, as_of: dt.datetime = HAR
     return lots.loss_harvesting(lots.open_lots(read_ledger(spark, base_dir)), live, as_of)
 
 
+def unrealized_by_term(spark: SparkSession, base_dir: str, as_of: dt.datetime = HARVEST_AS_OF) -> DataFrame:
+    """Unrealized gain of open lots at the live price, split by holding term."""
+    live = pricing.live_prices(read_market_snapshot(spark, base_dir))
+    return lots.unrealized_by_term(lots.open_lots(read_ledger(spark, base_dir)), live, as_of)
+
+
 def coin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ledger currency: bought, sold, current, realized, live price, value and unrealized return."""
     live = pricing.live_prices(read_market_snapshot(spark, base_dir))

@@ -205,6 +205,27 @@ def loss_harvesting(lots: DataFrame, live: DataFrame, as_of: dt.datetime) -> Dat
     )
 
 
+def unrealized_by_term(lots: DataFrame, live: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Open lots at the live price, per currency and holding term at ``as_of``.
+
+    A lot held more than twelve months at ``as_of`` is ``long``, otherwise
+    ``short``; lots without a positive live price are left out.
+    """
+    priced = lots.join(
+        live.select(F.col("symbol").alias("_symbol"), F.col("price").alias("current_price")),
+        F.lower(lots["currency"]) == F.col("_symbol"),
+    ).where(F.col("current_price") > 0)
+    long_term = ntz_literal(as_of) > F.col("date") + F.make_ym_interval(F.lit(1), F.lit(0))
+    value = _as_double(F.col("quantity")) * F.col("current_price")
+    per_term = priced.groupBy("currency", F.when(long_term, "long").otherwise("short").alias("term")).agg(
+        F.count(F.lit(1)).alias("lots"),
+        _amount(F.sum("quantity")).alias("quantity"),
+        F.sum("cost_basis").alias("cost_basis"),
+        F.sum(value).alias("value"),
+    )
+    return per_term.withColumn("unrealized", F.col("value") - F.col("cost_basis"))
+
+
 def coin_summary(ledger: DataFrame, live: DataFrame) -> DataFrame:
     """Per currency: bought, sold and current quantity and basis, realized return, price and value."""
     zero = F.lit(0).cast(AMOUNT)
