@@ -13,9 +13,10 @@ lookup loop with a terminal prompt for ambiguous tickers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinfold.operators.scan import DEFAULT_ROWS_PER_BLOCK, block_count, ordinal_within
 from coinfold.schemas import AMOUNT
 
 
@@ -77,13 +78,19 @@ def resolve_symbols(
     return joined.select("symbol", coin_id.alias("id"), status.alias("status"))
 
 
-def ambiguous_candidates(symbols: DataFrame, mappings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Catalog coins sharing an unmapped ticker, numbered 1.. by id for the user to pick from."""
+def ambiguous_candidates(
+    symbols: DataFrame, mappings: DataFrame, catalog: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+) -> DataFrame:
+    """Catalog coins sharing an unmapped ticker, numbered 1.. by id for the user to pick from.
+
+    The numbering is a running count per symbol, spread over blocks so that a
+    symbol shared by a large part of the catalog is not numbered in one task.
+    """
     unmapped = symbols.join(mappings.select("symbol"), "symbol", "left_anti")
     shared = catalog_match_counts(catalog).where(F.col("matches") >= 2).select("symbol")
-    candidates = catalog.join(shared, "symbol").join(unmapped, "symbol", "left_semi")
-    numbered = Window.partitionBy("symbol").orderBy("id")
-    return candidates.select("symbol", F.row_number().over(numbered).alias("choice"), "id", "name")
+    candidates = catalog.join(shared, "symbol").join(unmapped, "symbol", "left_semi").select("symbol", "id", "name")
+    numbered = ordinal_within(candidates, "symbol", ["id"], "choice", block_count(candidates, rows_per_block))
+    return numbered.select("symbol", "choice", "id", "name")
 
 
 def tracked_ids(resolution: DataFrame) -> DataFrame:

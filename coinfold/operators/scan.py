@@ -79,3 +79,20 @@ def carry_last(
         *[F.coalesce(F.col(f"_local_{c}"), F.col(f"_in_{c}")).alias(c) for c in columns],
     )
     return out
+
+
+def ordinal_within(df: DataFrame, key: str, order: Sequence[str], name: str, blocks: int) -> DataFrame:
+    """Number rows 1, 2, ... per key in ``order`` (a running count), spread over ``blocks`` blocks."""
+    blocked = range_blocks(df, [key, *order], blocks)
+    local = blocked.withColumn(name, F.row_number().over(_within(key, order)))
+    if blocks <= 1:
+        return local.drop(BLOCK)
+    before = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocked.groupBy(key, BLOCK).agg(F.count(F.lit(1)).alias("_n")).select(
+        key, BLOCK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return (
+        local.join(offsets, [key, BLOCK])
+        .withColumn(name, (F.col(name) + F.col("_offset")).cast("int"))
+        .drop(BLOCK, "_offset")
+    )

@@ -168,3 +168,20 @@ def test_approx_value_quantiles_within_rank_bounds(spark, data_root):
         target = math.ceil(r.quantile * n)
         ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("rows_per_block", [1, 2, 1000])
+def test_candidate_numbering_is_the_same_in_any_number_of_blocks(spark, rows_per_block):
+    from coinfold.operators import resolution
+
+    # Made-up catalog: one symbol shared by many coins, one by two, one unique.
+    catalog = spark.createDataFrame(
+        [(f"hot-{i:03d}", "hot", f"H{i}") for i in range(40)] + [("pair-b", "pair", "P2"), ("pair-a", "pair", "P1"),
+                                                                  ("solo", "solo", "S")],
+        "id string, symbol string, name string",
+    )
+    symbols = spark.createDataFrame([("hot",), ("pair",), ("solo",)], "symbol string")
+    mappings = spark.createDataFrame([], "symbol string, id string")
+    got = resolution.ambiguous_candidates(symbols, mappings, catalog, rows_per_block).collect()
+    want = [("hot", i + 1, f"hot-{i:03d}") for i in range(40)] + [("pair", 1, "pair-a"), ("pair", 2, "pair-b")]
+    assert sorted((r.symbol, r.choice, r.id) for r in got) == sorted(want)
