@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinfold.jobs.common import SNAPSHOT_CAP, run_store
 from coinfold.jobs.ingest import CHART_POINTS_SQL, MARKET_ELEMENTS_SQL, history_ingest, snapshot_ingest
-from coinfold.jobs.resolution import RESOLUTION_ROWS_SQL, _resolution
+from coinfold.jobs.resolution import RESOLUTION_ROWS_SQL, resolve_ledger_tickers
 from coinfold.operators import resolution
 from coinfold.plans import market_refresh as plan
 from coinfold.sources.tables import read_ledger, read_overrides, read_table
@@ -58,7 +58,7 @@ SELECT symbol, date, price, market_cap, total_volume FROM new_history
 
 def snapshot_for_tracked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingested snapshot rows of tracked coins, the 250 largest by market cap."""
-    tracked = resolution.tracked_ids(_resolution(spark, base_dir))
+    tracked = resolution.tracked_ids(resolve_ledger_tickers(spark, base_dir))
     rows = plan.snapshot_for_tracked(snapshot_ingest(spark, base_dir), tracked, SNAPSHOT_CAP)
     return rows.select("id", "symbol", "current_price", "market_cap", "market_cap_rank")
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinfold.jobs.common import run_store
 from coinfold.jobs.ingest import CATALOG_ENTRIES_SQL, catalog_ingest
 from coinfold.operators import resolution
+from coinfold.schemas import SYMBOL_TO_ID
 from coinfold.sources.tables import read_ledger, read_overrides, read_user_coins
 
 LEDGER_SYMBOLS_SQL = """
@@ -92,7 +94,8 @@ GROUP BY r.symbol, r.status
 """
 
 
-def _resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+def resolve_ledger_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resolution of every received ledger ticker against the stored mappings and the loaded catalog."""
     return resolution.resolve_symbols(
         resolution.ledger_symbols(read_ledger(spark, base_dir)),
         read_user_coins(spark, base_dir),
@@ -108,21 +111,18 @@ def ledger_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ticker_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every received ticker resolved to a coin id with its status."""
-    return _resolution(spark, base_dir)
+    return resolve_ledger_tickers(spark, base_dir)
 
 
 def tracked_coins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coin ids the portfolio tracks."""
-    return resolution.tracked_ids(_resolution(spark, base_dir))
+    return resolution.tracked_ids(resolve_ledger_tickers(spark, base_dir))
 
 
 def user_coins_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mapping table after inserting newly resolved tickers; stored rows never change."""
-    from coinfold.jobs.common import run_store
-    from coinfold.schemas import SYMBOL_TO_ID
-
     store = run_store(spark, base_dir, "user_coins_update")
-    store.insert_missing("user_coins", resolution.new_mappings(_resolution(spark, base_dir)), ["symbol"], SYMBOL_TO_ID)
+    store.insert_missing("user_coins", resolution.new_mappings(resolve_ledger_tickers(spark, base_dir)), ["symbol"], SYMBOL_TO_ID)
     return store.read("user_coins", SYMBOL_TO_ID)
 
 
@@ -156,4 +156,4 @@ def catalog_symbol_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unresolved_ticker_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger activity on received tickers that resolve to no coin."""
-    return resolution.unresolved_ticker_activity(read_ledger(spark, base_dir), _resolution(spark, base_dir))
+    return resolution.unresolved_ticker_activity(read_ledger(spark, base_dir), resolve_ledger_tickers(spark, base_dir))

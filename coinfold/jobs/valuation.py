@@ -180,7 +180,8 @@ def _inputs(spark: SparkSession, base_dir: str):
     )
 
 
-def _portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+def priced_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Priced positions for every spine day, as a lazy plan (nothing is written)."""
     ledger, history, snapshot = _inputs(spark, base_dir)
     return plan.portfolio_history(ledger, history, snapshot, SPINE_END, SPINE_DAYS, TODAY)
 
@@ -253,13 +254,13 @@ def portfolio_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total value per spine day, upserted into the stored value table."""
     store = run_store(spark, base_dir, "daily_value")
-    return plan.upsert_value(store, _portfolio(spark, base_dir))
+    return plan.upsert_value(store, priced_portfolio(spark, base_dir))
 
 
 def daily_cost_basis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total cost basis per spine day over priced positions, upserted by date."""
     store = run_store(spark, base_dir, "daily_cost_basis")
-    return plan.upsert_cost_basis(store, _portfolio(spark, base_dir))
+    return plan.upsert_cost_basis(store, priced_portfolio(spark, base_dir))
 
 
 def valuation_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,12 +280,12 @@ def unpriced_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pricing.daily_totals(_portfolio(spark, base_dir))
+    return pricing.daily_totals(priced_portfolio(spark, base_dir))
 
 
 def allocation_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each priced position's share of that day's total value."""
-    portfolio = _portfolio(spark, base_dir)
+    portfolio = priced_portfolio(spark, base_dir)
     # One row per spine day, so the totals are bounded by the spine length.
     totals = portfolio.groupBy("date").agg(F.sum("value").alias("_total"))
     return portfolio.join(F.broadcast(totals), "date").select(
@@ -331,7 +332,7 @@ def monthly_portfolio_value(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def portfolio_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per spine day: position count, largest holding, its share and the HHI."""
-    portfolio = _portfolio(spark, base_dir)
+    portfolio = priced_portfolio(spark, base_dir)
     per_day = portfolio.groupBy("date").agg(
         F.count(F.lit(1)).alias("positions"),
         F.sum("value").alias("total"),
@@ -350,7 +351,7 @@ def portfolio_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_position_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of priced position values over the spine."""
     levels = [0.5, 0.9, 0.99]
-    summary = _portfolio(spark, base_dir).agg(
+    summary = priced_portfolio(spark, base_dir).agg(
         F.percentile_approx("value", levels, 10000).alias("values"),
         F.count(F.lit(1)).alias("positions"),
     )

@@ -159,7 +159,7 @@ def test_approx_distinct_tickers_within_bounds(spark, data_root):
 
 def test_approx_value_quantiles_within_rank_bounds(spark, data_root):
     base = f"{data_root}/sf0.01"
-    values = sorted(r.value for r in valuation_jobs._portfolio(spark, base).collect())
+    values = sorted(r.value for r in valuation_jobs.priced_portfolio(spark, base).collect())
     n = len(values)
     got = valuation_jobs.approx_position_value_quantiles(spark, base).collect()
     assert sorted(r.quantile for r in got) == [0.5, 0.9, 0.99]

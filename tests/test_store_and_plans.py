@@ -70,7 +70,7 @@ def test_partitioned_history_store_layout(spark, data_root):
 
 
 def test_daily_backfill_plan_is_native_and_has_no_nested_loops(spark, data_root):
-    plan = _plan(valuation_jobs._portfolio(spark, f"{data_root}/sf0.001"))
+    plan = _plan(valuation_jobs.priced_portfolio(spark, f"{data_root}/sf0.001"))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in plan
     assert "WholeStageCodegen" in plan or "AdaptiveSparkPlan" in plan
