@@ -60,13 +60,14 @@ def write_positions(store: TableStore, positions: DataFrame) -> DataFrame:
 def upsert_value(store: TableStore, positions: DataFrame) -> DataFrame:
     totals = daily_totals(positions).select("date", "value")
     store.upsert("value", totals, ["date"], VALUE)
-    return store.read("value", VALUE)
+    # At most one row per day, so ordering the stored totals is cheap.
+    return store.read("value", VALUE).orderBy("date")
 
 
 def upsert_cost_basis(store: TableStore, positions: DataFrame) -> DataFrame:
     totals = daily_totals(positions).select("date", "cost_basis")
     store.upsert("cost_basis", totals, ["date"], COST_BASIS)
-    return store.read("cost_basis", COST_BASIS)
+    return store.read("cost_basis", COST_BASIS).orderBy("date")
 
 
 def valuation_refresh(
@@ -82,4 +83,4 @@ def valuation_refresh(
     written = write_positions(store, portfolio_history(ledger, history, snapshot, end, days, today))
     value = upsert_value(store, written)
     cost_basis = upsert_cost_basis(store, written)
-    return value.join(cost_basis, "date", "full_outer").select("date", "value", "cost_basis")
+    return value.join(cost_basis, "date", "full_outer").select("date", "value", "cost_basis").orderBy("date")
