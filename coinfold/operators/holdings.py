@@ -164,6 +164,21 @@ def daily_holdings(ledger: DataFrame, end: dt.datetime, days: int) -> DataFrame:
     )
 
 
+def _cutoffs_before(date: Column, ordered: list[dt.datetime], inline_limit: int = 64) -> Column:
+    """Number of sorted cutoffs strictly before ``date``: the first cutoff that includes it.
+
+    Short lists become a sum of comparisons, which whole-stage code
+    generation compiles; long lists use one array filter.
+    """
+    if len(ordered) <= inline_limit:
+        total = F.lit(0)
+        for c in ordered:
+            total = total + F.when(date > ntz_literal(c), 1).otherwise(0)
+        return total
+    bounds = F.array(*[ntz_literal(c) for c in ordered])
+    return F.size(F.filter(bounds, lambda c: c < date))
+
+
 def holdings_at_cutoffs(ledger: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
     """Open positions ``(date, coin, quantity, cost_basis)`` at an irregular list of cutoffs.
 
@@ -183,8 +198,7 @@ def holdings_at_cutoffs(ledger: DataFrame, cutoffs: list[dt.datetime]) -> DataFr
         [(k, c.date(), last_position[c]) for k, c in enumerate(ordered)],
         "k int, date date, list_position int",
     )
-    bounds = F.array(*[ntz_literal(c) for c in ordered])
-    k = F.size(F.filter(bounds, lambda c: c < F.col("date")))
+    k = _cutoffs_before(F.col("date"), ordered)
     legs = ledger_legs(ledger.where(F.col("date") <= ntz_literal(ordered[-1]))).select(
         "coin", k.alias("k"), "quantity", "cost_basis"
     )
