@@ -38,6 +38,11 @@ def day_of_epoch_ms(ms: Column, tz: str = "UTC") -> Column:
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
 
 
+def ntz_epoch_micros(c: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``TIMESTAMP_NTZ`` value, with no zone involved."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
 def month_start(c: Column) -> Column:
     """First day of the calendar month of a date or timestamp."""
     return F.trunc(F.to_date(c), "month")

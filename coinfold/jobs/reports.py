@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coinfold.jobs.common import TODAY, run_store
+from coinfold.jobs.common import SPINE_DAYS, SPINE_END, TODAY, run_store
+from coinfold.jobs.holdings import DAILY_POSITIONS_SQL
 from coinfold.jobs.valuation import LIVE_PRICES_SQL
-from coinfold.operators import constraints, history_stats, ledger_reports, market_reports, pricing
+from coinfold.operators import constraints, history_stats, holdings, ledger_reports, market_reports, pricing
 from coinfold.sources.tables import read_ledger, read_market_snapshot, read_price_history, read_user_coins
 
 # Returns from consecutive calendar days with non-NULL prices, the earlier one > 0.
@@ -211,6 +215,47 @@ def market_dominance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Market-cap share of the twenty largest coins."""
     return market_reports.market_dominance(read_market_snapshot(spark, base_dir))
 
+# Ledger rows repeating another row in every column but date, at most an hour apart.
+REPEAT_WINDOW_SECONDS = 3600
+
+LEDGER_DUPLICATE_TRADES_SQL = f"""
+WITH n AS (SELECT *, row_number() OVER () AS rid, epoch_us(date) AS t FROM ledger)
+SELECT date, type, received_quantity, received_currency, received_cost_basis, sent_quantity,
+       sent_currency, sent_cost_basis, fee_amount, fee_currency, fee_cost_basis,
+       realized_return, fee_realized_return
+FROM n l
+WHERE EXISTS (
+    SELECT 1 FROM n o
+    WHERE o.rid <> l.rid AND abs(o.t - l.t) <= {REPEAT_WINDOW_SECONDS} * 1000000
+      AND o.type IS NOT DISTINCT FROM l.type
+      AND o.received_quantity IS NOT DISTINCT FROM l.received_quantity
+      AND o.received_currency IS NOT DISTINCT FROM l.received_currency
+      AND o.received_cost_basis IS NOT DISTINCT FROM l.received_cost_basis
+      AND o.sent_quantity IS NOT DISTINCT FROM l.sent_quantity
+      AND o.sent_currency IS NOT DISTINCT FROM l.sent_currency
+      AND o.sent_cost_basis IS NOT DISTINCT FROM l.sent_cost_basis
+      AND o.fee_amount IS NOT DISTINCT FROM l.fee_amount
+      AND o.fee_currency IS NOT DISTINCT FROM l.fee_currency
+      AND o.fee_cost_basis IS NOT DISTINCT FROM l.fee_cost_basis
+      AND o.realized_return IS NOT DISTINCT FROM l.realized_return
+      AND o.fee_realized_return IS NOT DISTINCT FROM l.fee_realized_return)
+"""
+
+# Past spine days with an open position on a mapped ticker and no positive stored price.
+HISTORY_BACKFILL_COVERAGE_SQL = f"""
+WITH {DAILY_POSITIONS_SQL},
+gaps AS (
+    SELECT lower(p.coin) AS symbol, p.date, bool_or(h.price IS NULL) AS no_price
+    FROM positions p LEFT JOIN price_history h ON h.symbol = lower(p.coin) AND h.date = p.date
+    WHERE p.date < DATE '2025-01-01' AND NOT coalesce(h.price * CAST(p.quantity AS DOUBLE), 0) > 0
+    GROUP BY 1, 2
+)
+SELECT g.symbol, u.id, count(*) AS gap_days, count(*) FILTER (WHERE g.no_price) AS no_price_days,
+       min(g.date) AS first_gap, max(g.date) AS last_gap
+FROM gaps g JOIN user_coins u ON u.symbol = g.symbol AND u.id IS NOT NULL
+GROUP BY 1, 2
+"""
+
 
 def stale_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot coins updated more than an hour before the newest one."""
@@ -255,3 +300,18 @@ def stored_table_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return constraints.stored_table_violations(
         read_user_coins(spark, base_dir), read_price_history(spark, base_dir), read_market_snapshot(spark, base_dir)
     )
+
+
+def ledger_duplicate_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger rows that look like one trade imported twice: same columns, at most an hour apart."""
+    return ledger_reports.repeated_trades(read_ledger(spark, base_dir), REPEAT_WINDOW_SECONDS)
+
+
+def history_backfill_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per mapped ticker, the past spine days a chart refetch would price."""
+    positions = holdings.daily_holdings(read_ledger(spark, base_dir), SPINE_END, SPINE_DAYS)
+    first_day = (SPINE_END - dt.timedelta(days=SPINE_DAYS - 1)).date()
+    history = read_price_history(spark, base_dir).where(
+        (F.col("date") >= F.lit(first_day)) & (F.col("date") < F.lit(TODAY))
+    )
+    return pricing.history_gaps(positions, history, read_user_coins(spark, base_dir), TODAY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinfold.functions.timeutil import month_start
+from coinfold.functions.timeutil import month_start, ntz_epoch_micros
 from coinfold.schemas import AMOUNT
 
 
@@ -87,3 +87,49 @@ def approx_distinct_tickers_daily(ledger: DataFrame, lg_config_k: int = 12) -> D
     return per_day.select(
         "day", "rows", F.hll_sketch_estimate(F.hll_union("_r", "_s", True)).alias("tickers")
     )
+
+
+def repeated_trades(ledger: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Ledger rows equal to another row in every column but ``date``, at most ``window_seconds`` apart.
+
+    Such rows are usually one trade imported twice. Columns compare NULL-safe.
+    Rather than pairing rows, time is cut into buckets ``window_seconds``
+    wide: two rows in one bucket are always close enough, and a row alone in
+    its bucket can only be close to the latest row of the bucket before or the
+    earliest of the bucket after. One aggregate per (columns, bucket), one
+    re-keying of those summaries onto neighbouring buckets and one join back
+    answer every row, so a trade repeated a million times costs no more than
+    a million distinct trades and no pairs are ever formed.
+    """
+    width = window_seconds * 1_000_000
+    key = [c for c in ledger.columns if c != "date"]
+    # Exact integer floor division, also for instants before 1970.
+    rows = ledger.withColumn("_t", ntz_epoch_micros(F.col("date"))).withColumn(
+        "_b", F.expr(f"(_t - pmod(_t, {width})) div {width}")
+    )
+    per_bucket = rows.groupBy(*key, "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi")
+    )
+    # Each bucket summary informs its own bucket and its two neighbours.
+    shifted = F.array(
+        F.struct(F.col("_b").alias("_target"), F.col("_n").alias("_same"),
+                 F.lit(None).cast("bigint").alias("_prev_hi"), F.lit(None).cast("bigint").alias("_next_lo")),
+        F.struct((F.col("_b") + 1).alias("_target"), F.lit(None).cast("bigint").alias("_same"),
+                 F.col("_hi").alias("_prev_hi"), F.lit(None).cast("bigint").alias("_next_lo")),
+        F.struct((F.col("_b") - 1).alias("_target"), F.lit(None).cast("bigint").alias("_same"),
+                 F.lit(None).cast("bigint").alias("_prev_hi"), F.col("_lo").alias("_next_lo")),
+    )
+    neighbours = (
+        per_bucket.select(*key, F.inline(shifted))
+        .groupBy(*key, "_target")
+        .agg(F.max("_same").alias("_same"), F.max("_prev_hi").alias("_prev_hi"), F.min("_next_lo").alias("_next_lo"))
+        .withColumnsRenamed({c: f"_k_{c}" for c in key})
+    )
+    condition = [rows[c].eqNullSafe(neighbours[f"_k_{c}"]) for c in key] + [rows["_b"] == neighbours["_target"]]
+    joined = rows.join(neighbours, condition, "inner")
+    close = (
+        (F.col("_same") > 1)
+        | (F.col("_prev_hi") >= F.col("_t") - F.lit(width))
+        | (F.col("_next_lo") <= F.col("_t") + F.lit(width))
+    )
+    return joined.where(close).select(*ledger.columns)

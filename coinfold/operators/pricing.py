@@ -98,3 +98,31 @@ def daily_totals(portfolio: DataFrame) -> DataFrame:
         F.sum("value").alias("value"),
         F.sum("cost_basis").cast("decimal(38,18)").alias("cost_basis"),
     )
+
+
+def history_gaps(positions: DataFrame, history: DataFrame, mappings: DataFrame, today: dt.date) -> DataFrame:
+    """Per mapped ticker: past days with an open position but no positive stored price.
+
+    These are the days a new chart download for the mapped coin would fill.
+    Today is left out, as it is priced from the snapshot. Spellings of one
+    ticker (``BTC``, ``btc``) count a day once. Returns ``(symbol, id,
+    gap_days, no_price_days, first_gap, last_gap)``; ``no_price_days`` are
+    the gap days with no stored price at all rather than a zero one.
+    """
+    past = positions.where(F.col("date") < date_literal(today))
+    per_day = (
+        unpriced_positions(past, history.select("symbol", "date", "price"))
+        .groupBy(F.lower("coin").alias("symbol"), "date")
+        .agg(F.max(F.col("reason") == "no_price").alias("_no_price"))
+    )
+    mapped = mappings.where(F.col("id").isNotNull()).select("symbol", "id")
+    return (
+        per_day.join(mapped, "symbol")
+        .groupBy("symbol", "id")
+        .agg(
+            F.count(F.lit(1)).alias("gap_days"),
+            F.count(F.when(F.col("_no_price"), 1)).alias("no_price_days"),
+            F.min("date").alias("first_gap"),
+            F.max("date").alias("last_gap"),
+        )
+    )
