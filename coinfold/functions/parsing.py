@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,3 +44,15 @@ def iso_timestamp(text: Column) -> Column:
 
 def is_bad_timestamp(text: Column) -> Column:
     return text.isNotNull() & iso_timestamp(text).isNull()
+
+
+def with_parsed(df: DataFrame, keep: Sequence[str], parsed: Column, name: str) -> DataFrame:
+    """``df``'s ``keep`` columns plus ``parsed`` as column ``name``, evaluated once per row.
+
+    A filter on a projected column is pushed below the projection by copying
+    the column's expression into it, and an explode adds such a filter of its
+    own (``size(items) > 0``). For a ``from_json`` column every copy parses the
+    body again. Emitting the value from a one-row generator turns it into an
+    attribute that the optimizer cannot copy, so each body is parsed once.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(parsed.alias(name)))))

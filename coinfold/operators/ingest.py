@@ -28,6 +28,7 @@ from coinfold.functions.parsing import (
     looks_like_object,
     measure,
     rounded_bigint,
+    with_parsed,
 )
 from coinfold.functions.timeutil import day_of_epoch_ms
 from coinfold.schemas import (
@@ -71,11 +72,11 @@ def _status_reason(responses: DataFrame, parsed_ok: Column) -> Column:
 
 def _parse_array(responses: DataFrame, schema: str) -> DataFrame:
     """Responses with ``items`` (the parsed array) and ``reason`` (NULL when accepted)."""
-    parsed = responses.select(
-        "response_id",
-        "fetched_at",
-        "status",
-        F.when(looks_like_array(F.col("body")), F.from_json("body", schema)).alias("items"),
+    parsed = with_parsed(
+        responses,
+        ["response_id", "fetched_at", "status"],
+        F.when(looks_like_array(F.col("body")), F.from_json("body", schema)),
+        "items",
     )
     ok = F.col("items").isNotNull()
     return parsed.withColumn("reason", _status_reason(parsed, ok))
@@ -189,12 +190,11 @@ def top_by_market_cap(snapshot: DataFrame, k: int | None) -> DataFrame:
 
 
 def _parse_chart(responses: DataFrame) -> DataFrame:
-    parsed = responses.select(
-        "response_id",
-        "coin_id",
-        "fetched_at",
-        "status",
-        F.when(looks_like_object(F.col("body")), F.from_json("body", CHART_BODY)).alias("chart"),
+    parsed = with_parsed(
+        responses,
+        ["response_id", "coin_id", "fetched_at", "status"],
+        F.when(looks_like_object(F.col("body")), F.from_json("body", CHART_BODY)),
+        "chart",
     )
     ok = F.col("chart").isNotNull() & F.col("chart._corrupt_record").isNull()
     return parsed.withColumn("reason", _status_reason(parsed, ok))
