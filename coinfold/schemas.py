@@ -52,6 +52,11 @@ CHART_RESPONSES = T.StructType(
 
 SYMBOL_TO_ID = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("id", T.StringType())])
 
+# Outcome of resolving each ledger ticker: status is cached, unique, override, ambiguous or unknown.
+TICKER_RESOLUTION = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField("id", T.StringType()), T.StructField("status", T.StringType())]
+)
+
 CATALOG = T.StructType(
     [
         T.StructField("id", T.StringType()),

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{8})$")
+# Hadoop job setting that makes the commit write ``_SUCCESS``.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class TableStore:
@@ -95,6 +97,22 @@ class TableStore:
         writer.parquet(target)
         return target
 
+    def replace_unless_empty(self, name: str, rows: DataFrame) -> bool:
+        """Full refresh that keeps the current version when ``rows`` is empty.
+
+        ``rows`` is computed once: the version is written without Spark's
+        ``_SUCCESS`` marker, the written files are probed for a row, and the
+        marker is then written here to commit it. An empty version is left
+        uncommitted, which readers skip. Returns whether a version was committed.
+        """
+        target = self._next_folder(name)
+        rows.write.mode("errorifexists").option(_MARK_SUCCESS, "false").parquet(target)
+        written = self.spark.read.schema(rows.schema).parquet(target)
+        if written.isEmpty():
+            return False
+        self._fs(target).create(self._path(f"{target}/_SUCCESS"), False).close()
+        return True
+
     def upsert(
         self,
         name: str,

@@ -10,10 +10,11 @@ import duckdb
 from pyspark.sql import functions as F
 
 from coinfold.jobs import refresh, valuation as valuation_jobs
-from coinfold.operators import holdings
+from coinfold.operators import holdings, resolution
 from coinfold.schemas import PRICE_HISTORY, SYMBOL_TO_ID
 from coinfold.sinks.store import TableStore
-from coinfold.sources.tables import read_ledger
+from coinfold.plans import market_refresh as market_plan
+from coinfold.sources.tables import read_ledger, read_overrides, read_table
 from coinfold.streaming import streams
 
 ROWS = "k string, v int"
@@ -47,6 +48,28 @@ def test_an_unfinished_version_is_never_read(spark):
     assert [tuple(r) for r in store.read("t", schema).collect()] == [("c", 3)]
 
 
+def test_an_empty_refresh_keeps_the_current_version(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="coinfold-store-"))
+    schema = spark.createDataFrame([], ROWS).schema
+    assert store.replace_unless_empty("t", spark.createDataFrame([("a", 1)], ROWS))
+    assert not store.replace_unless_empty("t", spark.createDataFrame([], ROWS))
+    assert not store.replace_unless_empty("t", spark.createDataFrame([("z", 9)], ROWS).where(F.col("v") < 0))
+    assert [tuple(r) for r in store.read("t", schema).collect()] == [("a", 1)]
+    assert store.replace_unless_empty("t", spark.createDataFrame([("b", 2), ("c", 3)], ROWS))
+    assert sorted(tuple(r) for r in store.read("t", schema).collect()) == [("b", 2), ("c", 3)]
+
+
+def test_later_market_steps_do_not_rescan_the_ledger(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    store = TableStore(spark, tempfile.mkdtemp(prefix="coinfold-store-"), seed_dir=base)
+    catalog = market_plan.refresh_catalog(store, read_table(spark, base, "catalog_responses"))
+    resolved, mappings = market_plan.refresh_mappings(store, read_ledger(spark, base), catalog, read_overrides(spark, base))
+    # The snapshot and history steps read the stored resolution, not the ledger.
+    for df in (resolved, mappings):
+        assert "ledger.parquet" not in _plan(df)
+    assert resolved.count() == resolution.ledger_symbols(read_ledger(spark, base)).count()
+
+
 def test_insert_missing_never_changes_stored_rows(spark, data_root):
     store = TableStore(spark, tempfile.mkdtemp(prefix="coinfold-store-"), seed_dir=f"{data_root}/sf0.001")
     before = {tuple(r) for r in store.read("user_coins", SYMBOL_TO_ID).collect()}
