@@ -59,6 +59,16 @@ def lot_events(ledger: DataFrame) -> DataFrame:
     return lots.unionByName(sales)
 
 
+def ledger_blocks(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
+    """Blocks for the events of ``ledger``, sized from a count of ledger rows.
+
+    A ledger row gives at most two events, so the bound is safe. Counting the
+    ledger rather than the events reads no column data from an unfiltered
+    Parquet ledger (row counts come from the file footers).
+    """
+    return block_count(ledger, max(rows_per_block // 2, 1))
+
+
 def fifo_positions(events: DataFrame, blocks: int) -> DataFrame:
     """Events with their interval ``[start, end)`` on the cumulative-quantity axis."""
     order = ["date", "kind"]
@@ -136,9 +146,8 @@ def _as_double(c: Column) -> Column:
 
 def lot_disposals(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Sales matched to earlier lots: quantity, dates, basis, proceeds, return and term."""
-    events = lot_events(ledger)
-    blocks = block_count(events, rows_per_block)
-    matches = fifo_matches(fifo_positions(events, blocks), blocks)
+    blocks = ledger_blocks(ledger, rows_per_block)
+    matches = fifo_matches(fifo_positions(lot_events(ledger), blocks), blocks)
     quantity = _as_double(F.col("quantity"))
     proceeds = _as_double(F.col("sale.basis") + F.col("sale.realized")) * quantity / _as_double(F.col("sale.qty"))
     cost_basis = _as_double(F.col("lot.basis")) * quantity / _as_double(F.col("lot.qty"))
@@ -162,8 +171,7 @@ def open_lots(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -
     matched quantity, so a lot keeps ``end - max(start, matched)``; no pair
     join is needed.
     """
-    events = lot_events(ledger)
-    positions = fifo_positions(events, block_count(events, rows_per_block))
+    positions = fifo_positions(lot_events(ledger), ledger_blocks(ledger, rows_per_block))
     matched = positions.where(F.col("kind") == SALE).groupBy("currency").agg(F.max("end").alias("matched"))
     lots = positions.where(F.col("kind") == LOT).join(matched, "currency", "left")
     remaining = _amount(F.col("end") - F.greatest(F.col("start"), F.coalesce(F.col("matched"), F.lit(0).cast(AMOUNT))))
