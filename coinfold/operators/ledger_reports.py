@@ -123,6 +123,13 @@ def repeated_trades(ledger: DataFrame, window_seconds: int = 3600) -> DataFrame:
         per_bucket.select(*key, F.inline(shifted))
         .groupBy(*key, "_target")
         .agg(F.max("_same").alias("_same"), F.max("_prev_hi").alias("_prev_hi"), F.min("_next_lo").alias("_next_lo"))
+        # Only a bucket holding rows of its own, with a second row or a
+        # neighbour, can answer any row. Repeats are rare, so this side is
+        # usually small enough for adaptive execution to broadcast it.
+        .where(
+            F.col("_same").isNotNull()
+            & ((F.col("_same") > 1) | F.col("_prev_hi").isNotNull() | F.col("_next_lo").isNotNull())
+        )
         .withColumnsRenamed({c: f"_k_{c}" for c in key})
     )
     condition = [rows[c].eqNullSafe(neighbours[f"_k_{c}"]) for c in key] + [rows["_b"] == neighbours["_target"]]
