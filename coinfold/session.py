@@ -28,8 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a test run) a fresh private folder
-    is made and registered, so that ``DataFrame.checkpoint`` works.
+    When the setting is absent on a local master (a laptop or a test run) a
+    fresh private folder is made and registered, so that
+    ``DataFrame.checkpoint`` works. On a cluster a machine-local folder would
+    not survive a lost executor, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="coinfold-checkpoint-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
