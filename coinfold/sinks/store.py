@@ -123,14 +123,28 @@ class TableStore:
         sort_within: Sequence[str] = (),
     ) -> str:
         """Keyed upsert: new rows win in every column, NULLs included; other old rows stay."""
-        merged = keyed_upsert(self.read(name, schema), new_rows, keys)
+        merged = keyed_upsert(self.read(name, schema), self._incoming(name, new_rows, schema), keys)
         return self.replace(name, merged, partition_by, sort_within)
 
     def insert_missing(self, name: str, new_rows: DataFrame, keys: Sequence[str], schema: T.StructType) -> str:
         """Insert only rows whose key is not stored yet; stored rows never change."""
-        merged = insert_if_absent(self.read(name, schema), new_rows, keys)
+        merged = insert_if_absent(self.read(name, schema), self._incoming(name, new_rows, schema), keys)
         return self.replace(name, merged)
 
+    def _incoming(self, name: str, new_rows: DataFrame, schema: T.StructType) -> DataFrame:
+        """Write ``new_rows`` once as table ``<name>__incoming`` and read them back.
+
+        A merge uses the new rows twice (their keys, then the rows), which
+        would otherwise evaluate their plan twice, parsing landed responses or
+        replaying a micro-batch again. The written copy is read from Parquet
+        with exact sizes, so adaptive execution can broadcast a small increment
+        instead of shuffling the stored table, and each increment stays on
+        record as a version.
+        """
+        staged = f"{name}__incoming"
+        self.replace(staged, new_rows.select(*schema.fieldNames()))
+        return self.read(staged, schema)
+
 
 def keyed_upsert(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``old`` minus the keys present in ``new``, plus ``new``.
