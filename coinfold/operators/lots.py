@@ -39,24 +39,29 @@ def _amount(c: Column) -> Column:
 
 
 def lot_events(ledger: DataFrame) -> DataFrame:
-    """``(currency, date, kind, qty, basis, realized)``: lots (kind 0) and sales (kind 1)."""
-    lots = ledger.where(F.col("received_currency").isNotNull() & (F.col("received_quantity") > 0)).select(
-        F.col("received_currency").alias("currency"),
-        "date",
-        F.lit(LOT).alias("kind"),
-        F.col("received_quantity").alias("qty"),
-        F.col("received_cost_basis").alias("basis"),
-        F.lit(None).cast(AMOUNT).alias("realized"),
-    )
-    sales = ledger.where(F.col("sent_currency").isNotNull() & (F.col("sent_quantity") > 0)).select(
-        F.col("sent_currency").alias("currency"),
-        "date",
-        F.lit(SALE).alias("kind"),
-        F.col("sent_quantity").alias("qty"),
-        F.col("sent_cost_basis").alias("basis"),
-        F.col("realized_return").alias("realized"),
+    """``(currency, date, kind, qty, basis, realized)``: lots (kind 0) and sales (kind 1).
+
+    Both legs of a ledger row come out of one scan as a two-element array.
+    """
+    legs = F.array(
+        F.struct(
+            F.col("received_currency").alias("currency"),
+            F.col("date"),
+            F.lit(LOT).alias("kind"),
+            _amount(F.col("received_quantity")).alias("qty"),
+            _amount(F.col("received_cost_basis")).alias("basis"),
+            F.lit(None).cast(AMOUNT).alias("realized"),
+        ),
+        F.struct(
+            F.col("sent_currency").alias("currency"),
+            F.col("date"),
+            F.lit(SALE).alias("kind"),
+            _amount(F.col("sent_quantity")).alias("qty"),
+            _amount(F.col("sent_cost_basis")).alias("basis"),
+            _amount(F.col("realized_return")).alias("realized"),
+        ),
     )
-    return lots.unionByName(sales)
+    return ledger.select(F.inline(legs)).where(F.col("currency").isNotNull() & (F.col("qty") > 0))
 
 
 def ledger_blocks(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
