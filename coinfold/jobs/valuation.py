@@ -286,11 +286,10 @@ def _totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def allocation_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each priced position's share of that day's total value."""
     portfolio = priced_portfolio(spark, base_dir)
-    # One row per spine day, so the totals are bounded by the spine length.
-    totals = portfolio.groupBy("date").agg(F.sum("value").alias("_total"))
-    return portfolio.join(F.broadcast(totals), "date").select(
-        "date", "coin", "value", (F.col("value") / F.col("_total")).alias("weight")
-    )
+    # A day holds at most one row per coin, so a window per day stays small,
+    # and the positions are computed once rather than once more for totals.
+    day_total = F.sum("value").over(Window.partitionBy("date"))
+    return portfolio.select("date", "coin", "value", (F.col("value") / day_total).alias("weight"))
 
 
 def unrealized_pnl_history(spark: SparkSession, base_dir: str) -> DataFrame:
