@@ -7,9 +7,10 @@ import os
 import tempfile
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
-from coinfold.jobs import refresh, valuation as valuation_jobs
+from coinfold.jobs import lots as lots_jobs, refresh, reports as reports_jobs, valuation as valuation_jobs
 from coinfold.operators import holdings, resolution
 from coinfold.schemas import PRICE_HISTORY, SYMBOL_TO_ID
 from coinfold.sinks.store import TableStore
@@ -70,6 +71,22 @@ def test_later_market_steps_do_not_rescan_the_ledger(spark, data_root):
     assert resolved.count() == resolution.ledger_symbols(read_ledger(spark, base)).count()
 
 
+@pytest.mark.parametrize(
+    "job, most",
+    [
+        (valuation_jobs.allocation_weights, 1),
+        (valuation_jobs.portfolio_concentration, 1),
+        (reports_jobs.ledger_constraint_violations, 2),
+        (lots_jobs.lot_disposals, 2),
+        (lots_jobs.loss_harvesting, 2),
+    ],
+)
+def test_reports_read_the_ledger_a_bounded_number_of_times(spark, data_root, job, most):
+    df = job(spark, f"{data_root}/sf0.001")
+    df.write.format("noop").mode("overwrite").save()
+    assert _plan(df).count("ledger.parquet") <= most
+
+
 def test_insert_missing_never_changes_stored_rows(spark, data_root):
     store = TableStore(spark, tempfile.mkdtemp(prefix="coinfold-store-"), seed_dir=f"{data_root}/sf0.001")
     before = {tuple(r) for r in store.read("user_coins", SYMBOL_TO_ID).collect()}
