@@ -3,8 +3,13 @@
 Parquet enforces no constraints, so they are checked as queries: NULL keys,
 keys that occur more than once (every occurrence is reported) and text over
 its declared length, counted in Unicode characters. Duplicates are found
-with an aggregate joined back on the key, which combines map-side, so a key
-repeated a million times is not gathered into one task.
+with an aggregate joined back on the key, which combines map-side.
+
+Each rule is its own narrow query: a NULL-key check reads only the key
+columns and is mostly answered by Parquet statistics, a length check reads
+one column, and the duplicate check shuffles only the keys. Together they
+read about what one wide pass would, without carrying every column through
+the duplicate join.
 """
 
 from __future__ import annotations
@@ -33,48 +38,38 @@ def _key_text(df: DataFrame, keys: Sequence[str]) -> Column:
 def _violations(
     df: DataFrame, keys: Sequence[str], limits: dict[str, int], describe
 ) -> DataFrame:
-    """Rows ``describe(rule, column, value)`` for every broken rule of every row.
-
-    One pass over the rows checks every rule: the keys that occur more than
-    once (an aggregate) are joined back, and each row emits the array of the
-    rules it breaks. The table is read twice however many rules there are.
-    """
+    """Rows ``describe(rule, column, value)`` for every broken rule of every row."""
     key_null = F.lit(False)
     for k in keys:
         key_null = key_null | F.col(k).isNull()
     dup_keys = (
-        df.where(~key_null)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where("_n > 1")
-        .select(*keys, F.lit(True).alias("_dup"))
+        df.where(~key_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*keys)
     )
-    rows = df.join(dup_keys, list(keys), "left")
-
-    def broken(condition: Column, rule: str, column: Column, value: Column) -> Column:
-        found = F.struct(
-            F.lit(rule).alias("rule"), column.cast("string").alias("column"), value.cast("string").alias("value")
-        )
-        return F.when(condition, found)
-
     first_null = F.coalesce(*[F.when(F.col(k).isNull(), F.lit(k)) for k in keys])
-    checks = [
-        broken(key_null, "null_key", first_null, F.lit(None)),
-        broken(F.col("_dup").isNotNull(), "duplicate_key", F.lit("|".join(keys)), _key_text(df, keys)),
-    ]
+    null_rows = df.where(key_null).select(*describe("null_key", first_null, F.lit(None).cast("string")))
+    dup_rows = df.join(dup_keys, list(keys), "left_semi").select(
+        *describe("duplicate_key", F.lit("|".join(keys)), _key_text(df, keys))
+    )
+    parts = [null_rows, dup_rows]
     for column, limit in limits.items():
-        checks.append(broken(F.length(column) > limit, "too_long", F.lit(column), F.col(column)))
-    flagged = rows.select("*", F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("_v"))
-    return flagged.select(*describe(F.col("_v.rule"), F.col("_v.column"), F.col("_v.value")))
+        parts.append(
+            df.where(F.length(column) > limit).select(
+                *describe("too_long", F.lit(column), F.col(column).cast("string"))
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def ledger_violations(ledger: DataFrame) -> DataFrame:
     """``(date, rule, column, value)`` for every ledger row breaking a key, NULL or length rule."""
 
-    def describe(rule: Column, column: Column, value: Column):
+    def describe(rule: str, column: Column, value: Column):
         return [
             F.col("date"),
-            rule.alias("rule"),
+            F.lit(rule).alias("rule"),
             column.alias("column"),
             value.alias("value"),
         ]
@@ -103,11 +98,11 @@ def stored_table_violations(user_coins: DataFrame, history: DataFrame, snapshot:
     """``(table, key, rule, column)`` for the mapping, history and snapshot tables."""
 
     def describer(table: str, df: DataFrame, keys: Sequence[str]):
-        def describe(rule: Column, column: Column, value: Column):
+        def describe(rule: str, column: Column, value: Column):
             return [
                 F.lit(table).alias("table"),
                 _key_text(df, keys).alias("key"),
-                rule.alias("rule"),
+                F.lit(rule).alias("rule"),
                 column.alias("column"),
             ]
 

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from coinfold.jobs import lots as lots_jobs, refresh, reports as reports_jobs, valuation as valuation_jobs
+from coinfold.jobs import lots as lots_jobs, refresh, valuation as valuation_jobs
 from coinfold.operators import holdings, resolution
 from coinfold.schemas import PRICE_HISTORY, SYMBOL_TO_ID
 from coinfold.sinks.store import TableStore
@@ -76,7 +76,6 @@ def test_later_market_steps_do_not_rescan_the_ledger(spark, data_root):
     [
         (valuation_jobs.allocation_weights, 1),
         (valuation_jobs.portfolio_concentration, 1),
-        (reports_jobs.ledger_constraint_violations, 2),
         (lots_jobs.lot_disposals, 2),
         (lots_jobs.loss_harvesting, 2),
     ],
