@@ -27,11 +27,15 @@ def test_daily_holdings_equal_holdings_at_each_cutoff(spark, data_root, scale):
     ledger = read_ledger(spark, f"{data_root}/{scale}")
     end = dt.datetime(2025, 1, 1, 12)
     daily = holdings.daily_holdings(ledger, end, 365).cache()
-    for back in (364, 200, 37, 1, 0):
-        cutoff = end - dt.timedelta(days=back)
-        one = holdings.holdings_as_of(ledger, cutoff)
-        at = daily.where(F.col("date") == F.lit(cutoff.date())).select("coin", "quantity", "cost_basis")
-        assert _as_set(at) == _as_set(one), cutoff
+    try:
+        for back in (364, 200, 37, 1, 0):
+            cutoff = end - dt.timedelta(days=back)
+            one = holdings.holdings_as_of(ledger, cutoff)
+            at = daily.where(F.col("date") == F.lit(cutoff.date())).select("coin", "quantity", "cost_basis")
+            assert _as_set(at) == _as_set(one), cutoff
+    finally:
+        # Later tests inspect plans; a leftover cache entry would be substituted into them.
+        daily.unpersist()
 
 
 def test_cutoff_list_later_entry_wins_a_shared_day(spark, data_root):
