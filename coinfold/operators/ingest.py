@@ -82,6 +82,23 @@ def _parse_array(responses: DataFrame, schema: str) -> DataFrame:
     return parsed.withColumn("reason", _status_reason(parsed, ok))
 
 
+def _page_rows(responses: DataFrame, schema: str) -> DataFrame:
+    """``(response_id, reason, position, e)`` from one parse of each page.
+
+    A refused page gives one row with its ``reason`` and NULL ``position``;
+    an accepted page gives one row per element with NULL ``reason``. The
+    outer explode also gives one NULL row for an accepted empty page, which
+    is dropped.
+    """
+    triaged = _parse_array(responses, schema)
+    rows = triaged.select(
+        "response_id",
+        "reason",
+        F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("items"))).alias("position", "e"),
+    )
+    return rows.where(F.col("reason").isNotNull() | F.col("position").isNotNull())
+
+
 def catalog_entries(responses: DataFrame) -> DataFrame:
     """Every element of accepted catalog pages: ``(response_id, fetched_at, position, id, symbol, name)``."""
     accepted = _parse_array(responses, CATALOG_BODY).where(F.col("reason").isNull())
@@ -102,14 +119,10 @@ def catalog_from_responses(responses: DataFrame) -> DataFrame:
 
 def catalog_rejects(responses: DataFrame) -> DataFrame:
     """Refused catalog responses and entries: ``(response_id, position, id, reason)``."""
-    triaged = _parse_array(responses, CATALOG_BODY)
-    refused = triaged.where(F.col("reason").isNotNull()).select(
-        "response_id", F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("id"), "reason"
-    )
-    entries = catalog_entries(responses).where(~_catalog_entry_valid()).select(
-        "response_id", "position", "id", F.lit("missing_field").alias("reason")
-    )
-    return refused.unionByName(entries).distinct()
+    rows = _page_rows(responses, CATALOG_BODY).select("response_id", "reason", "position", "e.id", "e.symbol", "e.name")
+    entry_reason = F.when(F.col("reason").isNull() & ~_catalog_entry_valid(), F.lit("missing_field"))
+    found = rows.select("response_id", "position", "id", F.coalesce(F.col("reason"), entry_reason).alias("reason"))
+    return found.where(F.col("reason").isNotNull()).distinct()
 
 
 # -- market snapshot --------------------------------------------------------
@@ -121,6 +134,11 @@ def market_elements(responses: DataFrame) -> DataFrame:
     elements = accepted.select("response_id", "fetched_at", F.posexplode("items").alias("position", "e")).select(
         "response_id", "fetched_at", "position", "e.*"
     )
+    return elements.withColumn("reject_reason", _element_reason())
+
+
+def _element_reason() -> Column:
+    """Why a coin object of an accepted market page is refused; NULL when it is stored."""
     too_long = F.lit(False)
     for column, limit in SNAPSHOT_TEXT_LIMITS.items():
         too_long = too_long | (F.coalesce(F.length(column), F.lit(0)) > limit)
@@ -131,13 +149,12 @@ def market_elements(responses: DataFrame) -> DataFrame:
     bad_time = F.lit(False)
     for column in SNAPSHOT_TIMESTAMPS:
         bad_time = bad_time | is_bad_timestamp(F.col(column))
-    reason = (
+    return (
         F.when(F.col("id").isNull(), "no_id")
         .when(too_long, "too_long")
         .when(bad_number, "bad_number")
         .when(bad_time, "bad_timestamp")
     )
-    return elements.withColumn("reject_reason", reason)
 
 
 def _snapshot_row(elements: DataFrame) -> DataFrame:
@@ -170,14 +187,10 @@ def snapshot_from_responses(responses: DataFrame) -> DataFrame:
 
 def snapshot_rejects(responses: DataFrame) -> DataFrame:
     """Refused market responses and coin objects: ``(response_id, position, id, reason)``."""
-    triaged = _parse_array(responses, MARKET_BODY)
-    refused = triaged.where(F.col("reason").isNotNull()).select(
-        "response_id", F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("id"), "reason"
-    )
-    elements = market_elements(responses).where(F.col("reject_reason").isNotNull()).select(
-        "response_id", "position", "id", F.col("reject_reason").alias("reason")
-    )
-    return refused.unionByName(elements).distinct()
+    rows = _page_rows(responses, MARKET_BODY).select("response_id", "reason", "position", "e.*")
+    element_reason = F.when(F.col("reason").isNull(), _element_reason())
+    found = rows.select("response_id", "position", "id", F.coalesce(F.col("reason"), element_reason).alias("reason"))
+    return found.where(F.col("reason").isNotNull()).distinct()
 
 
 def top_by_market_cap(snapshot: DataFrame, k: int | None) -> DataFrame:
