@@ -162,7 +162,8 @@ def price_correlation(returns: DataFrame, min_days: int = 30, block_size: int =
     per-date pair rows are ever emitted or shuffled. Each return row is sent
     to one task per block, and a task holds two blocks' worth of history.
     """
-    symbols = returns.select("symbol").distinct().count()
+    # Only sizes the blocks, so an estimate that combines map-side will do.
+    symbols = returns.agg(F.approx_count_distinct("symbol").alias("n")).first()["n"]
     blocks = max(1, math.ceil(symbols / block_size))
     tagged = returns.select(
         "symbol",

@@ -11,10 +11,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from coinfold.operators import holdings, ledger_reports, lots
+from coinfold.operators import history_stats, holdings, ledger_reports, lots
 from coinfold.schemas import LEDGER
 from coinfold.sinks.store import keyed_upsert
-from coinfold.sources.tables import read_ledger
+from coinfold.sources.tables import read_ledger, read_price_history
 from coinfold.jobs import valuation as valuation_jobs
 
 
@@ -189,3 +189,19 @@ def test_candidate_numbering_is_the_same_in_any_number_of_blocks(spark, rows_per
     got = resolution.ambiguous_candidates(symbols, mappings, catalog, rows_per_block).collect()
     want = [("hot", i + 1, f"hot-{i:03d}") for i in range(40)] + [("pair", 1, "pair-a"), ("pair", 2, "pair-b")]
     assert sorted((r.symbol, r.choice, r.id) for r in got) == sorted(want)
+
+
+@pytest.mark.parametrize("block_size", [1, 3])
+def test_correlation_does_not_depend_on_the_number_of_blocks(spark, data_root, block_size):
+    history = read_price_history(spark, f"{data_root}/sf0.001")
+    returns = history_stats.daily_returns(history)
+
+    def pairs(df):
+        return {
+            (r["symbol_a"], r["symbol_b"]): (r["days"], round(r["correlation"], 9) if r["correlation"] is not None else None)
+            for r in df.collect()
+        }
+
+    one_block = pairs(history_stats.price_correlation(returns, min_days=30, block_size=10_000))
+    many_blocks = pairs(history_stats.price_correlation(returns, min_days=30, block_size=block_size))
+    assert one_block and many_blocks == one_block
