@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def looks_like_array(body: Column) -> Column:
     """The body's first non-blank character opens a JSON array."""
@@ -17,29 +19,55 @@ def looks_like_object(body: Column) -> Column:
     return body.rlike(r"^\s*\{")
 
 
-def number_or_null(text: Column) -> Column:
-    """A JSON number or numeric text as a double; anything else is NULL."""
-    return text.try_cast("double")
+def _number(text: Column) -> Column:
+    """Plain decimal text as a finite double; anything else (``"NaN"``, ``"Infinity"``, ``"n/a"``) is NULL."""
+    value = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def finite(text: Column) -> Column:
+    """Text as a double, NULL unless it is a finite number; cheaper than a pattern, for long arrays."""
+    value = text.try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def whole_json(body: Column, schema: str) -> Column:
+    """The body read as ``schema``; NULL if it is not that JSON value alone, such as when text follows it."""
+    return F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), f"struct<body:{schema}>").getField("body")
+
+
+def json_string(element: Column, field: str) -> Column:
+    """A field of a JSON object that holds a string; other kinds of values are NULL."""
+    value = F.try_variant_get(element, f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(element, f"$.{field}", "string"))
 
 
 def is_bad_number(text: Column) -> Column:
-    """Text present but not a number (``"n/a"``), which a load must refuse."""
-    return text.isNotNull() & text.try_cast("double").isNull()
+    """Text present but not a finite number (``"n/a"``), which a load must refuse."""
+    return text.isNotNull() & _number(text).isNull()
+
+
+def is_bad_bigint(text: Column) -> Column:
+    """Text present but not a number that fits a whole-number measure."""
+    return is_bad_number(text) | (F.abs(F.coalesce(_number(text), F.lit(0.0))) >= float(2**63))
 
 
 def measure(text: Column) -> Column:
     """A market measure: missing or NULL becomes 0, numeric text is read as its number."""
-    return F.coalesce(text.try_cast("double"), F.lit(0.0))
+    return F.coalesce(_number(text), F.lit(0.0))
 
 
 def rounded_bigint(text: Column) -> Column:
     """A whole-number measure: round half away from zero, missing becomes 0."""
-    return F.round(measure(text), 0).cast("bigint")
+    return F.round(measure(text), 0).try_cast("bigint")
 
 
 def iso_timestamp(text: Column) -> Column:
-    """ISO-8601 text as an instant (a ``Z`` or offset suffix is honoured); NULL if it fails."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 text as an instant (a ``Z`` or offset suffix is honoured); NULL if it fails.
+
+    Text without a full date is refused: a time alone would be read as today's.
+    """
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
 
 
 def is_bad_timestamp(text: Column) -> Column:

@@ -164,17 +164,8 @@ def daily_holdings(ledger: DataFrame, end: dt.datetime, days: int) -> DataFrame:
     )
 
 
-def _cutoffs_before(date: Column, ordered: list[dt.datetime], inline_limit: int = 64) -> Column:
-    """Number of sorted cutoffs strictly before ``date``: the first cutoff that includes it.
-
-    Short lists become a sum of comparisons, which whole-stage code
-    generation compiles; long lists use one array filter.
-    """
-    if len(ordered) <= inline_limit:
-        total = F.lit(0)
-        for c in ordered:
-            total = total + F.when(date > ntz_literal(c), 1).otherwise(0)
-        return total
+def _cutoffs_before(date: Column, ordered: list[dt.datetime]) -> Column:
+    """Number of sorted cutoffs strictly before ``date``: the first cutoff that includes it."""
     bounds = F.array(*[ntz_literal(c) for c in ordered])
     return F.size(F.filter(bounds, lambda c: c < date))
 

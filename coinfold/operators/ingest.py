@@ -21,13 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinfold.functions.parsing import (
+    finite,
+    is_bad_bigint,
     is_bad_number,
     is_bad_timestamp,
     iso_timestamp,
+    json_string,
     looks_like_array,
     looks_like_object,
     measure,
     rounded_bigint,
+    whole_json,
     with_parsed,
 )
 from coinfold.functions.timeutil import day_of_epoch_ms
@@ -42,21 +46,15 @@ from coinfold.sinks.store import latest_per_key
 
 LATEST_FIRST = ["fetched_at", "response_id", "position"]
 
-CATALOG_BODY = "array<struct<id:string,symbol:string,name:string>>"
-
-# Every market field is read as text so that numeric text and "n/a" can be told apart.
-_MARKET_TEXT_FIELDS = [
-    c for c in SNAPSHOT_COLUMNS if c not in ("roi", "price_change_percentage_24h_in_currency")
-]
-MARKET_BODY = (
-    "array<struct<"
-    + ",".join(f"{c}:string" for c in _MARKET_TEXT_FIELDS)
-    + ",roi:struct<percentage:string>>>"
-)
+CATALOG_FIELDS = ["id", "symbol", "name"]
 
+# Other market fields are read as text, so that numeric text and "n/a" can be told apart.
+_MARKET_STRINGS = ["id", "symbol", "name", "image"]
+_MARKET_TEXTS = [c for c in SNAPSHOT_COLUMNS if c not in (*_MARKET_STRINGS, "price_change_percentage_24h_in_currency")]
+# Points as text too: one that is no number leaves its value empty instead of refusing the chart.
 CHART_BODY = (
-    "struct<prices:array<array<double>>,market_caps:array<array<double>>,"
-    "total_volumes:array<array<double>>,_corrupt_record:string>"
+    "struct<body:struct<prices:array<array<string>>,market_caps:array<array<string>>,"
+    "total_volumes:array<array<string>>>,_corrupt_record:string>"
 )
 
 
@@ -70,19 +68,36 @@ def _status_reason(responses: DataFrame, parsed_ok: Column) -> Column:
 # -- coin catalog -----------------------------------------------------------
 
 
-def _parse_array(responses: DataFrame, schema: str) -> DataFrame:
-    """Responses with ``items`` (the parsed array) and ``reason`` (NULL when accepted)."""
+def _catalog_fields(e: Column) -> list[Column]:
+    return [json_string(e, c).alias(c) for c in CATALOG_FIELDS]
+
+
+def _market_fields(e: Column) -> list[Column]:
+    """Every market field; one struct conversion reads the measures, and ``roi`` becomes its percentage's text."""
+    texts = F.try_variant_get(e, "$", "struct<" + ",".join(f"{c}:string" for c in _MARKET_TEXTS) + ">")
+    return [
+        *[json_string(e, c).alias(c) for c in _MARKET_STRINGS],
+        *[texts.getField(c).alias(c) for c in _MARKET_TEXTS],
+        F.try_variant_get(e, "$.roi.percentage", "string").alias("roi_percentage"),
+    ]
+
+
+def _parse_array(responses: DataFrame) -> DataFrame:
+    """Responses with ``items`` (the parsed array) and ``reason`` (NULL when accepted).
+
+    Elements stay variants, so one odd element never costs its page.
+    """
     parsed = with_parsed(
         responses,
         ["response_id", "fetched_at", "status"],
-        F.when(looks_like_array(F.col("body")), F.from_json("body", schema)),
+        F.when(looks_like_array(F.col("body")), whole_json(F.col("body"), "array<variant>")),
         "items",
     )
     ok = F.col("items").isNotNull()
     return parsed.withColumn("reason", _status_reason(parsed, ok))
 
 
-def _page_rows(responses: DataFrame, schema: str) -> DataFrame:
+def _page_rows(responses: DataFrame) -> DataFrame:
     """``(response_id, reason, position, e)`` from one parse of each page.
 
     A refused page gives one row with its ``reason`` and NULL ``position``;
@@ -90,7 +105,7 @@ def _page_rows(responses: DataFrame, schema: str) -> DataFrame:
     outer explode also gives one NULL row for an accepted empty page, which
     is dropped.
     """
-    triaged = _parse_array(responses, schema)
+    triaged = _parse_array(responses)
     rows = triaged.select(
         "response_id",
         "reason",
@@ -101,9 +116,9 @@ def _page_rows(responses: DataFrame, schema: str) -> DataFrame:
 
 def catalog_entries(responses: DataFrame) -> DataFrame:
     """Every element of accepted catalog pages: ``(response_id, fetched_at, position, id, symbol, name)``."""
-    accepted = _parse_array(responses, CATALOG_BODY).where(F.col("reason").isNull())
+    accepted = _parse_array(responses).where(F.col("reason").isNull())
     return accepted.select("response_id", "fetched_at", F.posexplode("items").alias("position", "e")).select(
-        "response_id", "fetched_at", "position", "e.id", "e.symbol", "e.name"
+        "response_id", "fetched_at", "position", *_catalog_fields(F.col("e"))
     )
 
 
@@ -119,7 +134,7 @@ def catalog_from_responses(responses: DataFrame) -> DataFrame:
 
 def catalog_rejects(responses: DataFrame) -> DataFrame:
     """Refused catalog responses and entries: ``(response_id, position, id, reason)``."""
-    rows = _page_rows(responses, CATALOG_BODY).select("response_id", "reason", "position", "e.id", "e.symbol", "e.name")
+    rows = _page_rows(responses).select("response_id", "reason", "position", *_catalog_fields(F.col("e")))
     entry_reason = F.when(F.col("reason").isNull() & ~_catalog_entry_valid(), F.lit("missing_field"))
     found = rows.select("response_id", "position", "id", F.coalesce(F.col("reason"), entry_reason).alias("reason"))
     return found.where(F.col("reason").isNotNull()).distinct()
@@ -130,9 +145,9 @@ def catalog_rejects(responses: DataFrame) -> DataFrame:
 
 def market_elements(responses: DataFrame) -> DataFrame:
     """Every coin object of accepted market pages, fields as text, with its reject reason."""
-    accepted = _parse_array(responses, MARKET_BODY).where(F.col("reason").isNull())
+    accepted = _parse_array(responses).where(F.col("reason").isNull())
     elements = accepted.select("response_id", "fetched_at", F.posexplode("items").alias("position", "e")).select(
-        "response_id", "fetched_at", "position", "e.*"
+        "response_id", "fetched_at", "position", *_market_fields(F.col("e"))
     )
     return elements.withColumn("reject_reason", _element_reason())
 
@@ -143,9 +158,11 @@ def _element_reason() -> Column:
     for column, limit in SNAPSHOT_TEXT_LIMITS.items():
         too_long = too_long | (F.coalesce(F.length(column), F.lit(0)) > limit)
     bad_number = F.lit(False)
-    for column in SNAPSHOT_BIGINT_MEASURES + SNAPSHOT_DOUBLE_MEASURES:
+    for column in SNAPSHOT_BIGINT_MEASURES:
+        bad_number = bad_number | is_bad_bigint(F.col(column))
+    for column in SNAPSHOT_DOUBLE_MEASURES:
         bad_number = bad_number | is_bad_number(F.col(column))
-    bad_number = bad_number | is_bad_number(F.col("roi.percentage"))
+    bad_number = bad_number | is_bad_number(F.col("roi_percentage"))
     bad_time = F.lit(False)
     for column in SNAPSHOT_TIMESTAMPS:
         bad_time = bad_time | is_bad_timestamp(F.col(column))
@@ -172,7 +189,7 @@ def _snapshot_row(elements: DataFrame) -> DataFrame:
             converted.append(iso_timestamp(F.col(c)).alias(c))
         elif c == "roi":
             converted.append(
-                F.when(F.col("roi").isNotNull(), measure(F.col("roi.percentage"))).alias("roi")
+                F.when(F.col("roi").isNotNull(), measure(F.col("roi_percentage"))).alias("roi")
             )
         else:  # requested but never stored
             converted.append(F.lit(None).cast("double").alias(c))
@@ -187,7 +204,7 @@ def snapshot_from_responses(responses: DataFrame) -> DataFrame:
 
 def snapshot_rejects(responses: DataFrame) -> DataFrame:
     """Refused market responses and coin objects: ``(response_id, position, id, reason)``."""
-    rows = _page_rows(responses, MARKET_BODY).select("response_id", "reason", "position", "e.*")
+    rows = _page_rows(responses).select("response_id", "reason", "position", *_market_fields(F.col("e")))
     element_reason = F.when(F.col("reason").isNull(), _element_reason())
     found = rows.select("response_id", "position", "id", F.coalesce(F.col("reason"), element_reason).alias("reason"))
     return found.where(F.col("reason").isNotNull()).distinct()
@@ -206,10 +223,10 @@ def _parse_chart(responses: DataFrame) -> DataFrame:
     parsed = with_parsed(
         responses,
         ["response_id", "coin_id", "fetched_at", "status"],
-        F.when(looks_like_object(F.col("body")), F.from_json("body", CHART_BODY)),
+        F.when(looks_like_object(F.col("body")), F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), CHART_BODY)),
         "chart",
     )
-    ok = F.col("chart").isNotNull() & F.col("chart._corrupt_record").isNull()
+    ok = F.col("chart.body").isNotNull() & F.col("chart._corrupt_record").isNull()
     return parsed.withColumn("reason", _status_reason(parsed, ok))
 
 
@@ -233,16 +250,16 @@ def chart_points(responses: DataFrame, tz: str = "UTC") -> DataFrame:
     copied onto every exploded row.
     """
     accepted = _parse_chart(responses).where(F.col("reason").isNull())
-    caps = F.col("chart.market_caps")
-    vols = F.col("chart.total_volumes")
+    caps = F.col("chart.body.market_caps")
+    vols = F.col("chart.body.total_volumes")
     points = F.transform(
-        F.col("chart.prices"),
+        F.col("chart.body.prices"),
         lambda pair, i: F.struct(
             i.alias("position"),
-            day_of_epoch_ms(F.get(pair, 0), tz).alias("date"),
-            F.get(pair, 1).alias("price"),
-            F.get(F.get(caps, i), 1).alias("market_cap"),
-            F.get(F.get(vols, i), 1).alias("total_volume"),
+            day_of_epoch_ms(finite(F.get(pair, 0)), tz).alias("date"),
+            finite(F.get(pair, 1)).alias("price"),
+            finite(F.get(F.get(caps, i), 1)).alias("market_cap"),
+            finite(F.get(F.get(vols, i), 1)).alias("total_volume"),
         ),
     )
     return (
@@ -279,9 +296,9 @@ def payload_rejects(catalog: DataFrame, markets: DataFrame, charts: DataFrame) -
     """Every refused response once: ``(source, response_id, coin_id, fetched_at, status, reason)``."""
     cols = ["source", "response_id", "coin_id", "fetched_at", "status", "reason"]
 
-    def paged(df: DataFrame, source: str, schema: str) -> DataFrame:
+    def paged(df: DataFrame, source: str) -> DataFrame:
         return (
-            _parse_array(df, schema)
+            _parse_array(df)
             .where(F.col("reason").isNotNull())
             .select(
                 F.lit(source).alias("source"),
@@ -297,8 +314,8 @@ def payload_rejects(catalog: DataFrame, markets: DataFrame, charts: DataFrame) -
         F.lit("chart").alias("source"), "response_id", "coin_id", "fetched_at", "status", "reason"
     )
     rejects = (
-        paged(catalog, "catalog", CATALOG_BODY)
-        .unionByName(paged(markets, "markets", MARKET_BODY))
+        paged(catalog, "catalog")
+        .unionByName(paged(markets, "markets"))
         .unionByName(chart)
     )
     return rejects.dropDuplicates(["source", "response_id"]).select(*cols)

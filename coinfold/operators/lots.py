@@ -27,17 +27,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinfold.functions.timeutil import ntz_literal
-from coinfold.operators.scan import BLOCK, DEFAULT_ROWS_PER_BLOCK, block_count, carry_last, range_blocks
+from coinfold.operators.scan import BLOCK, block_count, carry_last, range_blocks
 from coinfold.schemas import AMOUNT
 
 LOT = 0
 SALE = 1
+HEADROOM = "decimal(37,18)"
 
 
 def _amount(c: Column) -> Column:
     return c.cast(AMOUNT)
 
 
+def _plus(*terms: Column) -> Column:
+    """Exact sum of amounts: with one digit of headroom each, Spark keeps all 18 decimals."""
+    total = terms[0]
+    for term in terms[1:]:
+        total = _amount(total.cast(HEADROOM) + term.cast(HEADROOM))
+    return total
+
+
+def _minus(a: Column, b: Column) -> Column:
+    """Exact difference of two amounts."""
+    return _amount(a.cast(HEADROOM) - b.cast(HEADROOM))
+
+
 def lot_events(ledger: DataFrame) -> DataFrame:
     """``(currency, date, kind, qty, basis, realized)``: lots (kind 0) and sales (kind 1).
 
@@ -64,14 +78,9 @@ def lot_events(ledger: DataFrame) -> DataFrame:
     return ledger.select(F.inline(legs)).where(F.col("currency").isNotNull() & (F.col("qty") > 0))
 
 
-def ledger_blocks(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
-    """Blocks for the events of ``ledger``, sized from a count of ledger rows.
-
-    A ledger row gives at most two events, so the bound is safe. Counting the
-    ledger rather than the events reads no column data from an unfiltered
-    Parquet ledger (row counts come from the file footers).
-    """
-    return block_count(ledger, max(rows_per_block // 2, 1))
+def ledger_blocks(ledger: DataFrame, rows_per_block: int | None = None) -> int:
+    """Blocks for the events of ``ledger``, each ledger row giving at most two."""
+    return block_count(ledger, rows_per_block and max(rows_per_block // 2, 1))
 
 
 def fifo_positions(events: DataFrame, blocks: int) -> DataFrame:
@@ -87,7 +96,7 @@ def fifo_positions(events: DataFrame, blocks: int) -> DataFrame:
         "*",
         _amount(F.sum(received).over(upto)).alias("r_loc"),
         _amount(F.sum(sold).over(upto)).alias("s_loc"),
-    ).withColumn("g_loc", _amount(F.col("s_loc") - F.col("r_loc")))
+    ).withColumn("g_loc", _minus(F.col("s_loc"), F.col("r_loc")))
     local = local.select(
         "*",
         F.max("g_loc").over(upto).alias("m_loc"),
@@ -110,18 +119,18 @@ def fifo_positions(events: DataFrame, blocks: int) -> DataFrame:
             "m_max",
             _amount(F.coalesce(F.sum("r_tot").over(before), zero)).alias("r_off"),
             _amount(F.coalesce(F.sum("s_tot").over(before), zero)).alias("s_off"),
-        ).withColumn("g_blk", _amount(F.col("s_off") - F.col("r_off") + F.col("m_max")))
+        ).withColumn("g_blk", _plus(_minus(F.col("s_off"), F.col("r_off")), F.col("m_max")))
         summary = summary.withColumn(
             "d_off", _amount(F.greatest(F.coalesce(F.max("g_blk").over(before), zero), zero))
         )
         joined = local.join(summary.drop("m_max", "g_blk"), ["currency", BLOCK])
-    lift = F.col("s_off") - F.col("r_off")
-    cum_r = _amount(F.col("r_off") + F.col("r_loc"))
-    cum_s = _amount(F.col("s_off") + F.col("s_loc"))
-    excess = _amount(F.greatest(F.col("d_off"), lift + F.col("m_loc"), zero))
-    excess_before = _amount(F.greatest(F.col("d_off"), F.coalesce(lift + F.col("m_prev"), F.col("d_off")), zero))
-    start = F.when(F.col("kind") == LOT, cum_r - F.col("qty")).otherwise(cum_s - F.col("qty") - excess_before)
-    end = F.when(F.col("kind") == LOT, cum_r).otherwise(cum_s - excess)
+    lift = _minus(F.col("s_off"), F.col("r_off"))
+    cum_r = _plus(F.col("r_off"), F.col("r_loc"))
+    cum_s = _plus(F.col("s_off"), F.col("s_loc"))
+    excess = _amount(F.greatest(F.col("d_off"), _plus(lift, F.col("m_loc")), zero))
+    excess_before = _amount(F.greatest(F.col("d_off"), F.coalesce(_plus(lift, F.col("m_prev")), F.col("d_off")), zero))
+    start = F.when(F.col("kind") == LOT, _minus(cum_r, F.col("qty"))).otherwise(_minus(_minus(cum_s, F.col("qty")), excess_before))
+    end = F.when(F.col("kind") == LOT, cum_r).otherwise(_minus(cum_s, excess))
     return joined.select(
         "currency", "date", "kind", "qty", "basis", "realized", _amount(start).alias("start"), _amount(end).alias("end")
     )
@@ -139,7 +148,7 @@ def fifo_matches(positions: DataFrame, blocks: int) -> DataFrame:
     )
     blocked = range_blocks(starts, ["currency", "pos", "kind"], blocks)
     current = carry_last(blocked, "currency", ["pos", "kind"], ["lot", "sale"], blocks)
-    overlap = _amount(F.least(F.col("lot.end"), F.col("sale.end")) - F.col("pos"))
+    overlap = _minus(F.least(F.col("lot.end"), F.col("sale.end")), F.col("pos"))
     return current.where(F.col("lot").isNotNull() & F.col("sale").isNotNull()).select(
         "currency", overlap.alias("quantity"), "lot", "sale"
     ).where(F.col("quantity") > 0)
@@ -149,12 +158,12 @@ def _as_double(c: Column) -> Column:
     return c.cast("double")
 
 
-def lot_disposals(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def lot_disposals(ledger: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Sales matched to earlier lots: quantity, dates, basis, proceeds, return and term."""
     blocks = ledger_blocks(ledger, rows_per_block)
     matches = fifo_matches(fifo_positions(lot_events(ledger), blocks), blocks)
     quantity = _as_double(F.col("quantity"))
-    proceeds = _as_double(F.col("sale.basis") + F.col("sale.realized")) * quantity / _as_double(F.col("sale.qty"))
+    proceeds = _as_double(_plus(F.col("sale.basis"), F.col("sale.realized"))) * quantity / _as_double(F.col("sale.qty"))
     cost_basis = _as_double(F.col("lot.basis")) * quantity / _as_double(F.col("lot.qty"))
     long_term = F.col("sale.date") > F.col("lot.date") + F.make_ym_interval(F.lit(1), F.lit(0))
     return matches.select(
@@ -169,7 +178,7 @@ def lot_disposals(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOC
     )
 
 
-def open_lots(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def open_lots(ledger: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """What remains of each lot after all sales: ``(date, currency, price, quantity, cost_basis)``.
 
     Sales consume the received axis from 0 up to the currency's total
@@ -179,7 +188,7 @@ def open_lots(ledger: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -
     positions = fifo_positions(lot_events(ledger), ledger_blocks(ledger, rows_per_block))
     matched = positions.where(F.col("kind") == SALE).groupBy("currency").agg(F.max("end").alias("matched"))
     lots = positions.where(F.col("kind") == LOT).join(matched, "currency", "left")
-    remaining = _amount(F.col("end") - F.greatest(F.col("start"), F.coalesce(F.col("matched"), F.lit(0).cast(AMOUNT))))
+    remaining = _minus(F.col("end"), F.greatest(F.col("start"), F.coalesce(F.col("matched"), F.lit(0).cast(AMOUNT))))
     unit = _as_double(F.col("basis")) / _as_double(F.col("qty"))
     return (
         lots.select("date", "currency", unit.alias("price"), remaining.alias("quantity"))
@@ -275,8 +284,8 @@ def coin_summary(ledger: DataFrame, live: DataFrame) -> DataFrame:
     priced = totals.join(
         live.select(F.col("symbol").alias("_symbol"), "price"), F.lower(totals["coin"]) == F.col("_symbol"), "left"
     )
-    current_quantity = _amount(F.col("quantity_bought") - F.col("quantity_sold"))
-    current_basis = _amount(F.col("cost_basis_bought") - F.col("cost_basis_sold"))
+    current_quantity = _minus(F.col("quantity_bought"), F.col("quantity_sold"))
+    current_basis = _minus(F.col("cost_basis_bought"), F.col("cost_basis_sold"))
     value = F.col("price") * _as_double(current_quantity)
     return priced.select(
         "coin",

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinfold.operators.scan import DEFAULT_ROWS_PER_BLOCK, block_count, ordinal_within
+from coinfold.operators.scan import block_count, ordinal_within
 from coinfold.schemas import AMOUNT
 
 
@@ -79,7 +79,7 @@ def resolve_symbols(
 
 
 def ambiguous_candidates(
-    symbols: DataFrame, mappings: DataFrame, catalog: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+    symbols: DataFrame, mappings: DataFrame, catalog: DataFrame, rows_per_block: int | None = None
 ) -> DataFrame:
     """Catalog coins sharing an unmapped ticker, numbered 1.. by id for the user to pick from.
 

@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from coinfold.session import checkpoint_dir
 
 BLOCK = "_block"
-DEFAULT_ROWS_PER_BLOCK = 1_000_000
 
 
-def block_count(df: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
-    """How many blocks of about ``rows_per_block`` rows ``df`` needs (one count)."""
+def block_count(df: DataFrame, rows_per_block: int | None = None) -> int:
+    """How many blocks to spread ``df`` over: as many as the session has shuffle partitions.
+
+    With ``rows_per_block``, as many as hold about that many rows (one count).
+    """
+    if rows_per_block is None:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, math.ceil(df.count() / max(rows_per_block, 1)))
 
 

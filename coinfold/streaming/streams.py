@@ -29,6 +29,7 @@ from coinfold.operators import ingest
 from coinfold.operators.holdings import ledger_legs
 from coinfold.schemas import AMOUNT, TABLE_SCHEMAS
 from coinfold.sinks.store import TableStore
+from coinfold.sources.tables import table_path
 
 HOLDINGS = T.StructType(
     [T.StructField("coin", T.StringType()), T.StructField("quantity", AMOUNT), T.StructField("cost_basis", AMOUNT)]
@@ -63,11 +64,18 @@ REJECTS = T.StructType(
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of ``<name>*.parquet`` files landing in ``folder``, with the table's schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream of the table ``name`` in ``folder``, with the table's schema.
+
+    A table stored as a folder of part files is streamed as it grows; for a
+    table in a single file, the parent folder is watched for exactly that name.
+    """
+    table = table_path(folder, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    in_parts = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", "*.parquet" if in_parts else f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table if in_parts else folder)
 
 
 # -- stream definitions -----------------------------------------------------

@@ -135,9 +135,10 @@ def test_history_upsert_twice_gives_the_same_table(spark, data_root):
 
 
 def _land(data_root: str, landing: str, name: str, where: str) -> None:
-    """Write part of the odd ledger into the landing folder as one new file."""
+    """Write part of the odd ledger into the landing folder as one new part file."""
+    os.makedirs(f"{landing}/ledger.parquet", exist_ok=True)
     source = f"{data_root}/odd/ledger.parquet"
-    duckdb.connect().sql(f"COPY (SELECT * FROM '{source}' WHERE {where}) TO '{landing}/{name}' (FORMAT parquet)")
+    duckdb.connect().sql(f"COPY (SELECT * FROM '{source}' WHERE {where}) TO '{landing}/ledger.parquet/{name}' (FORMAT parquet)")
 
 
 def test_ledger_stream_restart_neither_loses_nor_repeats(spark, data_root):
@@ -150,11 +151,11 @@ def test_ledger_stream_restart_neither_loses_nor_repeats(spark, data_root):
         query = streams.upsert_each_batch(updates, store, "h", ["coin"], streams.HOLDINGS, checkpoint)
         query.awaitTermination()
 
-    _land(data_root, landing, "ledger-1.parquet", "date >= TIMESTAMP '2023-06-01'")
+    _land(data_root, landing, "part-1.parquet", "date >= TIMESTAMP '2023-06-01'")
     run_once()
     run_once()  # a restart with nothing new must not count the first file again
     # The late rows (older dates) land after the first run stopped.
-    _land(data_root, landing, "ledger-2.parquet", "date < TIMESTAMP '2023-06-01'")
+    _land(data_root, landing, "part-2.parquet", "date < TIMESTAMP '2023-06-01'")
     run_once()
     got = {tuple(r) for r in store.read("h", streams.HOLDINGS).collect()}
     legs = holdings.ledger_legs(read_ledger(spark, f"{data_root}/odd"))
