@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+_NUMBER = r"\s*[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?\s*"
 
 
 def looks_like_array(body: Column) -> Column:
@@ -19,12 +19,6 @@ def looks_like_object(body: Column) -> Column:
     return body.rlike(r"^\s*\{")
 
 
-def _number(text: Column) -> Column:
-    """Plain decimal text as a finite double; anything else (``"NaN"``, ``"Infinity"``, ``"n/a"``) is NULL."""
-    value = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
-
-
 def finite(text: Column) -> Column:
     """Text as a double, NULL unless it is a finite number; cheaper than a pattern, for long arrays."""
     value = text.try_cast("double")
@@ -42,19 +36,23 @@ def json_string(element: Column, field: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(element, f"$.{field}", "string"))
 
 
-def is_bad_number(text: Column) -> Column:
-    """Text present but not a finite number (``"n/a"``), which a load must refuse."""
-    return text.isNotNull() & _number(text).isNull()
+def has_bad_number(*texts: Column) -> Column:
+    """Whether any text present is not a plain, finite decimal number (``"n/a"``, ``"NaN"``, ``""``).
+
+    The texts are joined and tested by one pattern: a pattern for each of them
+    makes generated code too large to be compiled well.
+    """
+    return ~F.concat_ws("|", F.lit("0"), *texts).rlike(f"^{_NUMBER}(?:\\|{_NUMBER})*+$")
 
 
-def is_bad_bigint(text: Column) -> Column:
-    """Text present but not a number that fits a whole-number measure."""
-    return is_bad_number(text) | (F.abs(F.coalesce(_number(text), F.lit(0.0))) >= float(2**63))
+def exceeds_bigint(text: Column) -> Column:
+    """Whether a number's text is too large for a whole-number measure."""
+    return F.coalesce(F.abs(text.try_cast("double")) >= float(2**63), F.lit(False))
 
 
 def measure(text: Column) -> Column:
     """A market measure: missing or NULL becomes 0, numeric text is read as its number."""
-    return F.coalesce(_number(text), F.lit(0.0))
+    return F.coalesce(text.try_cast("double"), F.lit(0.0))
 
 
 def rounded_bigint(text: Column) -> Column:

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinfold.functions.parsing import (
+    exceeds_bigint,
     finite,
-    is_bad_bigint,
-    is_bad_number,
+    has_bad_number,
     is_bad_timestamp,
     iso_timestamp,
     json_string,
@@ -68,18 +68,24 @@ def _status_reason(responses: DataFrame, parsed_ok: Column) -> Column:
 # -- coin catalog -----------------------------------------------------------
 
 
-def _catalog_fields(e: Column) -> list[Column]:
-    return [json_string(e, c).alias(c) for c in CATALOG_FIELDS]
+def _with_catalog_fields(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and the catalog fields of the element ``e``, each read once."""
+    fields = F.struct(*[json_string(F.col("e"), c).alias(c) for c in CATALOG_FIELDS])
+    return with_parsed(rows, keep, fields, "f").select(*keep, "f.*")
 
 
-def _market_fields(e: Column) -> list[Column]:
-    """Every market field; one struct conversion reads the measures, and ``roi`` becomes its percentage's text."""
-    texts = F.try_variant_get(e, "$", "struct<" + ",".join(f"{c}:string" for c in _MARKET_TEXTS) + ">")
-    return [
-        *[json_string(e, c).alias(c) for c in _MARKET_STRINGS],
-        *[texts.getField(c).alias(c) for c in _MARKET_TEXTS],
-        F.try_variant_get(e, "$.roi.percentage", "string").alias("roi_percentage"),
-    ]
+def _with_market_fields(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and every market field of the element ``e``, each read once.
+
+    One struct conversion reads all measures as text; ``roi_percentage`` is the percentage inside ``roi``.
+    """
+    fields = F.struct(
+        *[json_string(F.col("e"), c).alias(c) for c in _MARKET_STRINGS],
+        F.try_variant_get("e", "$", "struct<" + ",".join(f"{c}:string" for c in _MARKET_TEXTS) + ">").alias("texts"),
+        F.try_variant_get("e", "$.roi.percentage", "string").alias("roi_percentage"),
+    )
+    strings = [f"f.{c}" for c in (*_MARKET_STRINGS, "roi_percentage")]
+    return with_parsed(rows, keep, fields, "f").select(*keep, *strings, *[f"f.texts.{c}" for c in _MARKET_TEXTS])
 
 
 def _parse_array(responses: DataFrame) -> DataFrame:
@@ -117,9 +123,8 @@ def _page_rows(responses: DataFrame) -> DataFrame:
 def catalog_entries(responses: DataFrame) -> DataFrame:
     """Every element of accepted catalog pages: ``(response_id, fetched_at, position, id, symbol, name)``."""
     accepted = _parse_array(responses).where(F.col("reason").isNull())
-    return accepted.select("response_id", "fetched_at", F.posexplode("items").alias("position", "e")).select(
-        "response_id", "fetched_at", "position", *_catalog_fields(F.col("e"))
-    )
+    rows = accepted.select("response_id", "fetched_at", F.posexplode("items").alias("position", "e"))
+    return _with_catalog_fields(rows, ["response_id", "fetched_at", "position"])
 
 
 def _catalog_entry_valid() -> Column:
@@ -134,7 +139,7 @@ def catalog_from_responses(responses: DataFrame) -> DataFrame:
 
 def catalog_rejects(responses: DataFrame) -> DataFrame:
     """Refused catalog responses and entries: ``(response_id, position, id, reason)``."""
-    rows = _page_rows(responses).select("response_id", "reason", "position", *_catalog_fields(F.col("e")))
+    rows = _with_catalog_fields(_page_rows(responses), ["response_id", "reason", "position"])
     entry_reason = F.when(F.col("reason").isNull() & ~_catalog_entry_valid(), F.lit("missing_field"))
     found = rows.select("response_id", "position", "id", F.coalesce(F.col("reason"), entry_reason).alias("reason"))
     return found.where(F.col("reason").isNotNull()).distinct()
@@ -146,9 +151,8 @@ def catalog_rejects(responses: DataFrame) -> DataFrame:
 def market_elements(responses: DataFrame) -> DataFrame:
     """Every coin object of accepted market pages, fields as text, with its reject reason."""
     accepted = _parse_array(responses).where(F.col("reason").isNull())
-    elements = accepted.select("response_id", "fetched_at", F.posexplode("items").alias("position", "e")).select(
-        "response_id", "fetched_at", "position", *_market_fields(F.col("e"))
-    )
+    rows = accepted.select("response_id", "fetched_at", F.posexplode("items").alias("position", "e"))
+    elements = _with_market_fields(rows, ["response_id", "fetched_at", "position"])
     return elements.withColumn("reject_reason", _element_reason())
 
 
@@ -157,12 +161,10 @@ def _element_reason() -> Column:
     too_long = F.lit(False)
     for column, limit in SNAPSHOT_TEXT_LIMITS.items():
         too_long = too_long | (F.coalesce(F.length(column), F.lit(0)) > limit)
-    bad_number = F.lit(False)
+    measures = SNAPSHOT_BIGINT_MEASURES + SNAPSHOT_DOUBLE_MEASURES
+    bad_number = has_bad_number(*[F.col(c) for c in measures], F.col("roi_percentage"))
     for column in SNAPSHOT_BIGINT_MEASURES:
-        bad_number = bad_number | is_bad_bigint(F.col(column))
-    for column in SNAPSHOT_DOUBLE_MEASURES:
-        bad_number = bad_number | is_bad_number(F.col(column))
-    bad_number = bad_number | is_bad_number(F.col("roi_percentage"))
+        bad_number = bad_number | exceeds_bigint(F.col(column))
     bad_time = F.lit(False)
     for column in SNAPSHOT_TIMESTAMPS:
         bad_time = bad_time | is_bad_timestamp(F.col(column))
@@ -204,7 +206,7 @@ def snapshot_from_responses(responses: DataFrame) -> DataFrame:
 
 def snapshot_rejects(responses: DataFrame) -> DataFrame:
     """Refused market responses and coin objects: ``(response_id, position, id, reason)``."""
-    rows = _page_rows(responses).select("response_id", "reason", "position", *_market_fields(F.col("e")))
+    rows = _with_market_fields(_page_rows(responses), ["response_id", "reason", "position"])
     element_reason = F.when(F.col("reason").isNull(), _element_reason())
     found = rows.select("response_id", "position", "id", F.coalesce(F.col("reason"), element_reason).alias("reason"))
     return found.where(F.col("reason").isNotNull()).distinct()
