@@ -79,7 +79,7 @@ def severity_grades(counts: list[dict[bytes, int]], toxic: np.ndarray) -> np.nda
 
 
 def fit(counts: list[dict[bytes, int]], toxic: np.ndarray, words: list[bytes], steps: int = 500, rate: float = 0.2,
-        shrink: float = 1e-4) -> SeverityModel:
+        shrink: float = 1e-5) -> SeverityModel:
     """Fit shared weights and ordered thresholds by gradient steps on the cumulative likelihood.
 
     ``counts`` holds how often each of the terms ``words`` occurs in each document.
