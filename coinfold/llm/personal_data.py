@@ -187,9 +187,14 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
+def number_of(kind: str) -> Column:
+    """How many spans of one kind ``base`` holds."""
+    return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every stored document: counts by kind, all spans, and a digest of the exact ones."""
     docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
     found = with_spans(docs, train(docs))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [number_of(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -254,6 +254,14 @@ def test_main_text_follows_the_host(spark):
     assert [got[i].text for i in (10, 11, 12, 13)] == ["", "", "", "plain text"]
 
 
+def test_personal_data_report_counts_each_kind(spark, data_root):
+    found = personal_data.document_personal_data(spark, f"{data_root}/sf0.001").collect()
+    for r in found:
+        kinds = Counter(s.split(":")[0] for s in r.spans.split(",") if s)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(kinds[k] for k in personal_data.KINDS)
+    assert sum(r.n_email for r in found) and sum(r.n_ip for r in found)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root, scale):
     base = f"{data_root}/{scale}"
