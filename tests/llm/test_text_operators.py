@@ -237,10 +237,24 @@ def test_word_baseline_and_byte_chances(spark, odd_texts):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in tokens))
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
         assert r.score <= 0
-    model = language_model.train(frame)
-    for before in (b"w12 w", b"\xc3"):
-        every = sum(10 ** (model.log10_chance(before + bytes([b])) - model.log10_chance(before)) for b in range(256))
-        assert every == pytest.approx(1, abs=1e-4)
+    shallow = language_model.shallow_contexts(frame)
+    seen = language_model.distinct_keys([language_model.coded_text((t or "").encode()) for t in odd_texts])
+    for before in (b"w12 w", b"\xc3", b"\xff\xfe never seen"):
+        asked = np.sort([language_model.context_keys([before + bytes([b])])[-1] for b in range(256)])
+        keys, counts = language_model.merged_counts([seen, (asked, np.zeros(256, np.int64))])
+        chances = language_model.weighted_chances(keys, counts, shallow)
+        assert chances[np.searchsorted(keys, asked)].sum() == pytest.approx(1, abs=1e-6)
+
+
+def test_byte_model_tells_long_contexts_and_other_scripts_apart(spark):
+    # Which letter ends a word depends on the byte six places before it.
+    training = [("qabcde1 x",), ("zabcde2 x",), ("привет",)] * 50
+    asked = ["qabcde1 x", "qabcde2 x", "zabcde2 x", "zabcde1 x", "привет", "превит"]
+    found = language_model.with_scores(
+        spark.createDataFrame(list(enumerate(asked)), DOCS), spark.createDataFrame(training, "text string")).collect()
+    score = {asked[r.doc_id]: r.score for r in found}
+    assert score["qabcde1 x"] > score["qabcde2 x"] + 1 and score["zabcde2 x"] > score["zabcde1 x"] + 1
+    assert score["привет"] > score["превит"] + 3
 
 
 def test_main_text_follows_the_host(spark):
