@@ -179,6 +179,15 @@ def test_personal_data_matches_plain_rules(spark):
     assert out == {4: "😀é [EMAIL] 😀 [CARD]", 10: "set password=[SECRET] now"}
 
 
+def test_long_credentials_are_found_and_masked(spark):
+    # Made-up tokens.
+    tokens = ["eyJ" + "a1B2" * n for n in (5, 40, 2000)]
+    docs = spark.createDataFrame([(i, f"token = {t} end") for i, t in enumerate(tokens)], DOCS)
+    found = personal_data.with_spans(docs, personal_data.train(docs))
+    masked = found.select(personal_data.masked_text(F.col("text"), F.col("spans"))).collect()
+    assert [r[0] for r in masked] == ["token = [SECRET] end"] * 3
+
+
 def test_votes_reveal_reliable_labelers():
     chance = personal_data.reliabilities([((1, 1, 1), 90), ((1, 1, 0), 10), ((0, 0, 1), 60), ((0, 0, 0), 240)])
     assert min(chance[:2]) > 0.9 and max(chance[2:]) < 0.1
