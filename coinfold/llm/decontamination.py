@@ -83,7 +83,7 @@ class Seeds:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]
             if len(ids) >= min_words:
                 self.items.append((item_id, np.array(ids, np.int64)))
-        keys = [window_keys(ids, min_words) for _, ids in self.items]
+        keys = self.item_keys = [window_keys(ids, min_words) for _, ids in self.items]
         owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
         keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
@@ -108,7 +108,9 @@ class Seeds:
         out = []
         for owner, starts in sorted(seeds.items()):
             item_id, item = self.items[owner]
-            if len({int(k) for k in keys[list(starts)]}) * self.min_words < min_coverage * len(item):
+            # No more of the item can be covered than its words under a shared seed, wherever in the item the seed stands.
+            shared = np.isin(self.item_keys[owner], keys[list(starts)])
+            if np.count_nonzero(np.convolve(shared, np.ones(self.min_words, int))) < min_coverage * len(item):
                 continue
             # Only words under a seed of this item can be tiled; a gap keeps separate passages apart.
             under = np.unique(np.add.outer(np.array(sorted(starts)), np.arange(self.min_words)))

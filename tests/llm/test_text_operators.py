@@ -205,6 +205,11 @@ def test_reordered_and_clean_documents(spark):
     assert decontamination.with_leaks(frame, bench.limit(0)).where(F.size("leaked") > 0).count() == 0
 
 
+def test_item_with_a_refrain_is_found():
+    item = b"row row row your boat " * 10
+    assert decontamination.Seeds([(1, item)], 5).leaked(b"before " + item + b"after", 0.8) == [{"item_id": 1, "coverage": 1.0}]
+
+
 def test_tiling_marks_longest_passages_first():
     doc, item = np.array([1, 2, 3, 9, 1, 2, 3, 4, 5]), np.array([1, 2, 3, 4, 5, 1, 2, 3])
     assert decontamination.covered_words(doc, item, 3) == 8
