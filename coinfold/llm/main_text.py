@@ -5,12 +5,17 @@ and other page furniture. The pages of a host vote with these scores on
 generalised paths of tags and classes (digits dropped), and the text is then
 taken from the winning path. A page that lacks the path, or has no text there,
 falls back to its own best container.
+
+Names and forms that usually mark furniture also wrap whole pages, so an element
+is judged once the page is read: one that holds the page's article is none.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -27,54 +32,70 @@ CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 # Tags that a new block of the same kind closes when the page forgot to.
 CLOSED_BY_BLOCK = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 CLOSED_BY_SAME = {"li", "dt", "dd", "tr", "td", "th"}
+# Tags whose content is never shown as text.
+SILENT_TAGS = {"canvas", "datalist", "head", "iframe", "noscript", "object", "script", "select", "style", "svg", "template",
+               "textarea", "title"}
 # Tags, roles and words in class or id that mark page furniture.
-FURNITURE_TAGS = {"aside", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav",
-                  "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title"}
-FURNITURE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar",
-                   "navigation", "search"}
-FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-                   "consent", "cookie", "cookies", "discussion", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal",
-                   "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "pager", "popup", "promo",
-                   "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
-                   "widget"}
+FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "header", "menu", "nav"}
+FURNITURE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar", "navigation", "search"}
+COMMENT_WORDS = {"comment", "comments", "discussion", "disqus", "replies"}
+# Words that mark furniture unless most text of the article, or of a page without one, is inside; forms are treated alike.
+WRAPPER_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies",
+                 "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+                 "notices", "pagination", "pager", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor",
+                 "sponsored", "subscribe", "toolbar", "widget"}
+OUTSIDE_PARAGRAPHS = SILENT_TAGS | FURNITURE_TAGS | {"form"}
+NO_FURNITURE, PERHAPS, FURNITURE = range(3)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 FADE = 0.9
-DEEPEST = 64
 
 
-class PageReader(HTMLParser):
-    """Collects a page's text blocks and the containers around each.
+@dataclass
+class Node:
+    """A container or a piece of furniture. ``parent`` is the number of the node around it; the page itself is node 0.
 
-    ``blocks`` holds ``(text, containers)``, a container being its number in
-    ``paths``; ``scores`` holds the score of each container.
+    The three lengths count the text inside: shown, shown as links, and hidden as furniture.
     """
 
+    tag: str
+    parent: int
+    path: str
+    container: bool
+    furniture: int
+    hidden: bool = False
+    score: float = 0.0
+    shown: int = 0
+    linked: int = 0
+    covered: int = 0
+
+
+class PageReader(HTMLParser):
+    """Collects a page's text blocks, each with its innermost node and how much of it is links."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # An open element: its tag, container number (or None), whether it is furniture, whether it is a link.
-        self.open: list[tuple[str, int | None, bool, bool]] = []
-        self.paths: list[str] = []
-        self.scores: list[float] = []
-        self.blocks: list[tuple[str, list[int]]] = []
+        # An open element: its tag, the innermost node (itself or one around it), whether it is silent, whether it is a link.
+        self.open: list[tuple[str, int, bool, bool]] = []
+        self.nodes = [Node("", 0, "00000000", False, NO_FURNITURE)]
+        self.blocks: list[tuple[str, int, int]] = []
         self.text: list[str] = []
-        self.linked = self.hidden = self.links = 0
+        self.linked = self.silent = self.links = 0
+
+    def innermost(self) -> int:
+        return self.open[-1][1] if self.open else 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            around = [c for _, c, _, _ in self.open[-DEEPEST:] if c is not None]
-            self.blocks.append((text, around))
-            worth = max(0, len(text) - 2 * self.linked)
-            for container in reversed(around):
-                self.scores[container] += worth
-                worth *= FADE
+            self.blocks.append((text, self.innermost(), self.linked))
         self.text, self.linked = [], 0
 
     def close_to(self, depth: int) -> None:
-        if any(tag in BLOCKS for tag, _, _, _ in self.open[depth:]):
+        around = self.open[depth - 1][1] if depth else 0
+        if self.innermost() != around or any(tag in BLOCKS for tag, _, _, _ in self.open[depth:]):
             self.flush()
-        for _, _, furniture, link in self.open[depth:]:
-            self.hidden -= furniture
+        for _, _, silent, link in self.open[depth:]:
+            self.silent -= silent
             self.links -= link
         del self.open[depth:]
 
@@ -84,10 +105,10 @@ class PageReader(HTMLParser):
                 self.flush()
             self.text.append(" ")
             return
-        if tag in BLOCKS or tag in FURNITURE_TAGS:
+        if tag in BLOCKS or tag in OUTSIDE_PARAGRAPHS:
             for depth in range(len(self.open) - 1, -1, -1):
                 above = self.open[depth][0]
-                if above in CLOSED_BY_BLOCK and tag not in FURNITURE_TAGS or above == tag and tag in CLOSED_BY_SAME:
+                if above in CLOSED_BY_BLOCK and tag not in OUTSIDE_PARAGRAPHS or above == tag and tag in CLOSED_BY_SAME:
                     self.close_to(depth)
                     break
                 if above in BLOCKS and above not in CLOSED_BY_SAME:
@@ -95,22 +116,29 @@ class PageReader(HTMLParser):
             if tag in BLOCKS:
                 self.flush()
         given = dict(attrs)
+        silent = tag in SILENT_TAGS or "hidden" in given
+        furniture = FURNITURE if tag in FURNITURE_TAGS or given.get("role") in FURNITURE_ROLES else NO_FURNITURE
+        if tag == "form" or given.get("role") == "form":
+            furniture = max(furniture, PERHAPS)
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
-        furniture = tag in FURNITURE_TAGS or given.get("role") in FURNITURE_ROLES or "hidden" in given
         if tag not in ("html", "body", "article", "main") and names != " ":
-            furniture |= any(w.lower() in FURNITURE_WORDS for w in WORD.findall(names))
-        if furniture:
+            words = {w.lower() for w in WORD.findall(names)}
+            furniture = max(furniture, FURNITURE if words & COMMENT_WORDS else PERHAPS if words & WRAPPER_WORDS else NO_FURNITURE)
+        if silent or furniture:
             self.flush()
-        container = None
-        if tag in CONTAINERS and not furniture and not self.hidden:
-            above = next((self.paths[c] for _, c, _, _ in reversed(self.open) if c is not None), "")
-            kind = re.sub(r"\d+", "", (given.get("class") or "").split(" ")[0])
-            container = len(self.paths)
-            self.paths.append("/".join([*above.split("/")[-DEEPEST:], f"{tag}.{kind}" if kind else tag]).strip("/"))
-            self.scores.append(0.0)
-        self.hidden += furniture
+        node = self.innermost()
+        if not silent and not self.silent and (tag in CONTAINERS or furniture):
+            around, path = self.nodes[node], None
+            if tag in CONTAINERS:
+                kind = re.sub(r"\d+", "", (given.get("class") or "").split(" ")[0])
+                # A digest of all steps has the same length at any depth; equal votes go to the outer path.
+                steps = f"{around.path}/{tag}.{kind}".encode("utf-8", "replace")
+                path = f"{int(around.path[:8]) + 1:08d}-{blake2b(steps, digest_size=12).hexdigest()}"
+            self.nodes.append(Node(tag, node, path or around.path, path is not None, furniture))
+            node = len(self.nodes) - 1
+        self.silent += silent
         self.links += tag == "a"
-        self.open.append((tag, container, furniture, tag == "a"))
+        self.open.append((tag, node, silent, tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -118,37 +146,60 @@ class PageReader(HTMLParser):
             if above == tag:
                 self.close_to(depth)
                 return
-            if above in CONTAINERS and tag not in CONTAINERS and tag not in FURNITURE_TAGS:
+            if above in CONTAINERS and tag not in CONTAINERS and tag not in OUTSIDE_PARAGRAPHS:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.silent:
             self.text.append(data)
             self.linked += len(data) if self.links else 0
 
 
+    def judge(self) -> None:
+        """Tell furniture from wrappers, drop the blocks in furniture and score the containers."""
+        nodes, inner = self.nodes, range(len(self.nodes) - 1, 0, -1)
+        for node in nodes:
+            node.hidden = nodes[node.parent].hidden or node.furniture != NO_FURNITURE
+        for text, n, linked in self.blocks:
+            if nodes[n].hidden:
+                nodes[n].covered += len(text)
+            else:
+                nodes[n].shown += len(text)
+                nodes[n].linked += linked
+                nodes[n].score += max(0, len(text) - 2 * linked)
+        for n in inner:
+            node, parent = nodes[n], nodes[nodes[n].parent]
+            parent.score += node.score * (FADE if node.container else 1)
+            parent.shown, parent.linked, parent.covered = parent.shown + node.shown, parent.linked + node.linked, parent.covered + node.covered
+        self.blocks = [b for b in self.blocks if not nodes[b[1]].hidden]
+
+    def containers(self) -> list[int]:
+        return [n for n, node in enumerate(self.nodes) if node.container and not node.hidden]
+
+    def text_in(self, chosen: set[int]) -> str:
+        within = [False] * len(self.nodes)
+        for n, node in enumerate(self.nodes):
+            within[n] = n in chosen or within[node.parent]
+        return "\n\n".join(text for text, n, _ in self.blocks if within[n])
+
+
 def read_page(html: str) -> PageReader:
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.close_to(0)
     reader.flush()
+    reader.judge()
     return reader
 
 
-def best_container(page: PageReader) -> int | None:
-    """The page's highest-scoring container, the first of equals."""
-    return max(range(len(page.scores)), key=lambda c: (page.scores[c], -c), default=None)
-
-
 def text_at(page: PageReader, path: str | None) -> str:
     """The text under ``path``, or else under the page's best container, or else all there is."""
-    chosen = {c for c, p in enumerate(page.paths) if p == path}
-    blocks = [text for text, around in page.blocks if chosen.intersection(around)]
-    if not blocks:
-        best = best_container(page)
-        blocks = [text for text, around in page.blocks if best in around] or [text for text, _ in page.blocks]
-    return "\n\n".join(blocks)
+    containers = page.containers()
+    text = page.text_in({n for n in containers if page.nodes[n].path == path and page.nodes[n].shown})
+    if not text and containers:
+        text = page.text_in({max(containers, key=lambda n: (page.nodes[n].score, -n))})
+    return text or page.text_in({0})
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
@@ -159,10 +210,11 @@ def host_paths(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 page = read_page(html or "")
-                most = max(page.scores, default=0)
+                scored = [(page.nodes[n].path, page.nodes[n].score) for n in page.containers()]
+                most = max((score for _, score in scored), default=0)
                 if most > 0:
                     share = {}
-                    for path, score in zip(page.paths, page.scores):
+                    for path, score in scored:
                         share[path] = max(share.get(path, 0.0), score / most)
                     rows += [(host, path, round(1000 * s)) for path, s in share.items() if s >= 0.5]
             yield pa.RecordBatch.from_arrays(

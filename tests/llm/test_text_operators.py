@@ -282,6 +282,14 @@ def test_main_text_follows_the_host(spark):
     assert [got[i].text for i in (10, 11, 12, 13)] == ["", "", "", "plain text"]
 
 
+LONG = "This sentence belongs to the article. " * 20
+
+
+def test_deeply_nested_blocks_stay_in_the_article():
+    page = f"<body><article><p>{LONG}</p>{'<blockquote>' * 3000}deep{'</blockquote>' * 3000}<p>last</p></article><div>other</div></body>"
+    assert main_text.text_at(main_text.read_page(page), None) == LONG.strip() + "\n\ndeep\n\nlast"
+
+
 def test_personal_data_report_counts_each_kind(spark, data_root):
     found = personal_data.document_personal_data(spark, f"{data_root}/sf0.001").collect()
     for r in found:
