@@ -158,8 +158,24 @@ class PageReader(HTMLParser):
     def judge(self) -> None:
         """Tell furniture from wrappers, drop the blocks in furniture and score the containers."""
         nodes, inner = self.nodes, range(len(self.nodes) - 1, 0, -1)
-        for node in nodes:
-            node.hidden = nodes[node.parent].hidden or node.furniture != NO_FURNITURE
+        size = [0] * len(nodes)
+        for text, node, _ in self.blocks:
+            size[node] += len(text)
+        whole = size.copy()
+        for n in inner:
+            whole[nodes[n].parent] += whole[n]
+            # What surely is furniture does not count as text of the page.
+            size[nodes[n].parent] += 0 if nodes[n].furniture == FURNITURE else size[n]
+        articles = [n for n, node in enumerate(nodes) if node.tag in ("article", "main")]
+        around = article = max(articles, key=lambda n: (whole[n], -n), default=0)
+        while around:
+            nodes[around].furniture = NO_FURNITURE
+            around = nodes[around].parent
+        inside = [False] * len(nodes)
+        for n, node in enumerate(nodes):
+            inside[n] = n == article or inside[node.parent]
+            wrapper = node.furniture == PERHAPS and inside[n] and 2 * size[n] > size[article]
+            node.hidden = nodes[node.parent].hidden or node.furniture != NO_FURNITURE and not wrapper
         for text, n, linked in self.blocks:
             if nodes[n].hidden:
                 nodes[n].covered += len(text)

@@ -285,6 +285,14 @@ def test_main_text_follows_the_host(spark):
 LONG = "This sentence belongs to the article. " * 20
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='has-sidebar'", "div class='elementor-widget'"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrapped_page_keeps_its_article(wrapper, inner):
+    page = (f"<body><nav>Home</nav><{wrapper}><{inner}><p>{LONG}</{inner}><div class='sidebar'>Other news</div></{wrapper.split()[0]}>"
+            "<footer>end</footer></body>")
+    assert main_text.text_at(main_text.read_page(page), None) == LONG.strip()
+
+
 def test_deeply_nested_blocks_stay_in_the_article():
     page = f"<body><article><p>{LONG}</p>{'<blockquote>' * 3000}deep{'</blockquote>' * 3000}<p>last</p></article><div>other</div></body>"
     assert main_text.text_at(main_text.read_page(page), None) == LONG.strip() + "\n\ndeep\n\nlast"
