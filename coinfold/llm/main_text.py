@@ -4,7 +4,8 @@ Every page scores its containers by the text they hold outside menus, adverts
 and other page furniture. The pages of a host vote with these scores on
 generalised paths of tags and classes (digits dropped), and the text is then
 taken from the winning path. A page that lacks the path, or has no text there,
-falls back to its own best container.
+falls back to its own best container. What stands beside the winner in the same
+article belongs to the text too.
 
 Names and forms that usually mark furniture also wrap whole pages, so an element
 is judged once the page is read: one that holds the page's article is none.
@@ -192,6 +193,24 @@ class PageReader(HTMLParser):
     def containers(self) -> list[int]:
         return [n for n, node in enumerate(self.nodes) if node.container and not node.hidden]
 
+    def widened(self, chosen: int) -> int:
+        """The article or main element around a node, or else the highest node that adds only text, and few links."""
+        above, n = [], chosen
+        while n := self.nodes[n].parent:
+            above.append(n)
+        for tag in ("article", "main"):
+            if self.nodes[chosen].tag == tag:
+                return chosen
+            if found := [n for n in above if self.nodes[n].tag == tag]:
+                return found[-1]
+        inside = self.nodes[chosen]
+        for n in above:
+            node = self.nodes[n]
+            if node.covered > inside.covered or 2 * (node.linked - inside.linked) > node.shown - inside.shown:
+                break
+            chosen = n
+        return chosen
+
     def text_in(self, chosen: set[int]) -> str:
         within = [False] * len(self.nodes)
         for n, node in enumerate(self.nodes):
@@ -210,11 +229,11 @@ def read_page(html: str) -> PageReader:
 
 
 def text_at(page: PageReader, path: str | None) -> str:
-    """The text under ``path``, or else under the page's best container, or else all there is."""
+    """The text under ``path`` and beside it in its article, or else around the page's best container, or else all there is."""
     containers = page.containers()
-    text = page.text_in({n for n in containers if page.nodes[n].path == path and page.nodes[n].shown})
+    text = page.text_in({page.widened(n) for n in containers if page.nodes[n].path == path and page.nodes[n].shown})
     if not text and containers:
-        text = page.text_in({max(containers, key=lambda n: (page.nodes[n].score, -n))})
+        text = page.text_in({page.widened(max(containers, key=lambda n: (page.nodes[n].score, -n)))})
     return text or page.text_in({0})
 
 

@@ -293,6 +293,13 @@ def test_wrapped_page_keeps_its_article(wrapper, inner):
     assert main_text.text_at(main_text.read_page(page), None) == LONG.strip()
 
 
+@pytest.mark.parametrize("outer", ["article", "div class='story'"])
+def test_headline_and_lead_beside_a_long_body_are_kept(outer):
+    page = (f"<body><nav>Home</nav><{outer}><h1>Headline</h1><p>A short lead.</p><div class='text'><p>{LONG}</div></{outer.split()[0]}>"
+            "<footer>end</footer></body>")
+    assert main_text.text_at(main_text.read_page(page), None) == "Headline\n\nA short lead.\n\n" + LONG.strip()
+
+
 def test_deeply_nested_blocks_stay_in_the_article():
     page = f"<body><article><p>{LONG}</p>{'<blockquote>' * 3000}deep{'</blockquote>' * 3000}<p>last</p></article><div>other</div></body>"
     assert main_text.text_at(main_text.read_page(page), None) == LONG.strip() + "\n\ndeep\n\nlast"
