@@ -107,8 +107,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     go to the smaller ``vec_id``. Vectors that are NULL, all zero or hold
     anything but finite numbers take no part, nor do rows without an id; a row
     is compared with those of its own number of dimensions, and never with
-    rows of its own id. Repeated rows are separate candidates. Other columns
-    are ignored.
+    rows of its own id. Repeated rows are separate candidates but ask only once.
+    Other columns are ignored.
     """
     vector = F.col("embedding").cast("array<double>")
     rows = stored(
@@ -121,7 +121,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     # Each vector meets every query block, and each query every vector block.
     left = rows.select(width, F.pmod(spread, F.lit(blocks)).alias("block"),
                        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("queries"), "vec_id", "vector")
-    right = rows.where("query").select(width, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+    right = rows.where("query").dropDuplicates(["vec_id", "vector"]).select(width, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
                                        F.pmod(spread, F.lit(query_blocks)).alias("queries"), "vec_id", "vector")
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -110,6 +110,12 @@ def test_neighbours_match_full_search(spark):
     assert [i for i, _ in got[0][:2]] == [5, 9]
 
 
+def test_repeated_query_has_one_list(spark):
+    rows = [(0, [0.5, 1.0])] * 2 + [(i, [float(i), 1.0]) for i in range(1, 15)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == list(range(1, 11))
+
+
 def test_packing_round_trip_and_count(spark, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     texts = [*odd_texts, "<|ENDOFTEXT|> A<|endoftext|>b It's 12,5 x"]
