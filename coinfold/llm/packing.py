@@ -9,7 +9,7 @@ histogram has at most ``capacity`` rows however large the corpus is:
    a sequence alone; a piece and its exact complement fill one together; a
    piece beside which only one other fits takes the longest that does.
 2. The remainder is packed best fit, longest first, a whole batch of equal
-   sequences at a time.
+   pieces at a time.
 
 Spark then numbers the pieces of each length and looks up their places.
 """
@@ -122,21 +122,26 @@ def reduce_instance(counts: np.ndarray, capacity: int) -> list[tuple[int, list[i
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
-    """Pack what is left in ``counts``: each sequence takes, again and again, the longest piece that fits."""
-    packed = []
-    while counts.any():
-        room, lengths, left = capacity, [], counts.copy()
-        while len(fits := np.flatnonzero(left[: room + 1])):
-            longest = int(fits[-1])
-            times = int(min(left[longest], room // longest))
-            lengths += [longest] * times
-            left[longest] -= times
-            room -= times * longest
-        used = np.bincount(lengths, minlength=len(counts))
-        times = int((counts[used > 0] // used[used > 0]).min())
-        counts -= used * times
-        packed.append((times, lengths))
-    return packed
+    """Pack what is left in ``counts``: each piece, longest first, goes where the least room that fits it is left."""
+    # Open sequences by the room they have left, equal ones together.
+    rooms: list[list[tuple[int, list[int]]]] = [[] for _ in range(capacity + 1)]
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left, room = int(counts[length]), length
+        while left:
+            while room < capacity and not rooms[room]:
+                room += 1
+            each = room // length
+            times, lengths = rooms[room].pop() if rooms[room] else (-(-left // each), [])
+            # What a piece leaves of the least room is less still, so the next one of its length goes there too.
+            full = min(times, left // each)
+            rest = left - full * each if full < times else 0
+            for number, pieces, now in ((full, each, room - each * length), (int(rest > 0), rest, room - rest * length),
+                                        (times - full - (rest > 0), 0, room)):
+                if number:
+                    rooms[now].append((number, lengths + [length] * pieces))
+            left -= full * each + rest
+        counts[length] = 0
+    return [group for groups in rooms for group in groups]
 
 
 def places(plan: list[tuple[int, list[int]]]) -> np.ndarray:

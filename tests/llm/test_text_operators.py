@@ -116,6 +116,19 @@ def test_repeated_query_has_one_list(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == list(range(1, 11))
 
 
+def test_each_piece_goes_where_least_room_is_left():
+    rng = random.Random(4)
+    for _ in range(200):
+        lengths = sorted((rng.randint(1, 30) for _ in range(rng.randrange(1, 60))), reverse=True)
+        want = []
+        for length in lengths:
+            fits = [s for s in want if sum(s) + length <= 30]
+            (max(fits, key=sum) if fits else want.append([]) or want[-1]).append(length)
+        plan = packing.best_fit(np.bincount(lengths, minlength=31), 30)
+        assert sorted(sum(s) for s in want) == sorted(sum(s) for times, s in plan for _ in range(times))
+        assert sorted(n for times, s in plan for n in s * times) == sorted(lengths)
+
+
 def test_packing_round_trip_and_count(spark, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     texts = [*odd_texts, "<|ENDOFTEXT|> A<|endoftext|>b It's 12,5 x"]
