@@ -113,3 +113,33 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )
+
+
+class FirstRows:
+    """The first ``k`` rows of each of ``n`` lists, highest score first and then smallest id, as rows come in."""
+
+    def __init__(self, n: int, k: int) -> None:
+        self.k = k
+        self.scores = np.full((n, k), -np.inf)
+        self.ids = np.zeros((n, k), np.int64)
+
+    @property
+    def least(self) -> np.ndarray:
+        """Per list, the score below which no further row can enter; minus infinity while there is room."""
+        return self.scores[:, -1]
+
+    def add(self, lists: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        touched = np.unique(lists)
+        held, place = np.nonzero(self.scores[touched] > -np.inf)
+        lists = np.concatenate([lists, touched[held]])
+        ids = np.concatenate([ids, self.ids[touched[held], place]])
+        scores = np.concatenate([scores, self.scores[touched[held], place]])
+        order = np.lexsort((ids, -scores, lists))
+        rank = np.arange(len(order)) - np.searchsorted(lists[order], lists[order])
+        order, rank = order[rank < self.k], rank[rank < self.k]
+        self.ids[lists[order], rank], self.scores[lists[order], rank] = ids[order], scores[order]
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """List number, id and score of every row held."""
+        lists, place = np.nonzero(self.scores > -np.inf)
+        return lists, self.ids[lists, place], self.scores[lists, place]
