@@ -115,11 +115,16 @@ def with_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, ke
     return addressed.join(per_blob, ["_blob", "_copy"], "left").select(*columns, secrets.alias("secrets"))
 
 
+def number_of(kind: str) -> Column:
+    """How many of the ``secrets`` are of one kind."""
+    return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every stored document: counts by kind, all spans and their digest, by way of a ledger of this run."""
     docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
     ledger = f"{checkpoint_dir(spark).rstrip('/')}/secret-ledger-{uuid.uuid4().hex}"
     found = with_secrets(docs, ledger, keep=["doc_id"])
-    counts = [F.size(F.filter("secrets", lambda s, kind=r.kind: s["kind"] == kind)).cast("long").alias(f"n_{r.kind}") for r in RULES]
+    counts = [number_of(r.kind).alias(f"n_{r.kind}") for r in RULES]
     joined = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
     return found.select("doc_id", *counts, F.sha2(joined, 256).alias("base_sha256"), joined.alias("spans"))
