@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from coinfold.session import store_dir
+from coinfold.session import STORE_CONF, checkpoint_dir
 from coinfold.sinks.store import TableStore
 
 # Default run parameters: a one-year daily spine ending at noon on the day of
@@ -15,6 +15,7 @@ from coinfold.sinks.store import TableStore
 SPINE_END = dt.datetime(2025, 1, 1, 12, 0, 0)
 SPINE_DAYS = 365
 TODAY = dt.date(2025, 1, 1)
+LAST_CLOSED_MONTH = dt.date(2024, 12, 1)
 PAST_CUTOFF = dt.datetime(2024, 6, 30, 12, 0, 0)
 CUTOFF_LIST = [
     dt.datetime(2024, 3, 31, 23, 59, 59),
@@ -26,6 +27,12 @@ SNAPSHOT_CAP = 250
 
 
 def run_store(spark: SparkSession, base_dir: str, job: str) -> TableStore:
-    """A fresh versioned store for one run of ``job``, seeded with the tables in ``base_dir``."""
-    root = f"{store_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
+    """The versioned store of ``job``, seeded with the tables in ``base_dir``.
+
+    If the session names a folder in ``spark.coinfold.store.dir``, the tables
+    last: streams resume from their saved progress and upserts build on earlier
+    runs. Otherwise each run gets a fresh store.
+    """
+    lasting = spark.conf.get(STORE_CONF, None)
+    root = f"{lasting.rstrip('/')}/{job}" if lasting else f"{checkpoint_dir(spark).rstrip('/')}/coinfold-store/{job}/run-{uuid.uuid4().hex}"
     return TableStore(spark, root, seed_dir=base_dir)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coinfold.jobs.common import run_store
-from coinfold.jobs.ingest import CATALOG_ENTRIES_SQL, catalog_ingest
-from coinfold.operators import resolution
+from coinfold.jobs.ingest import CATALOG_ENTRIES_SQL
+from coinfold.operators import ingest, resolution
 from coinfold.schemas import SYMBOL_TO_ID
-from coinfold.sources.tables import read_ledger, read_overrides, read_user_coins
+from coinfold.sources.tables import read_ledger, read_overrides, read_table, read_user_coins
 
 LEDGER_SYMBOLS_SQL = """
 SELECT DISTINCT lower(received_currency) AS symbol FROM ledger WHERE received_currency IS NOT NULL
@@ -94,12 +94,17 @@ GROUP BY r.symbol, r.status
 """
 
 
+def catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The coin catalog of the landed pages; reports only read, so nothing is stored."""
+    return ingest.catalog_from_responses(read_table(spark, base_dir, "catalog_responses"))
+
+
 def resolve_ledger_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resolution of every received ledger ticker against the stored mappings and the loaded catalog."""
     return resolution.resolve_symbols(
         resolution.ledger_symbols(read_ledger(spark, base_dir)),
         read_user_coins(spark, base_dir),
-        catalog_ingest(spark, base_dir),
+        catalog(spark, base_dir),
         read_overrides(spark, base_dir),
     )
 
@@ -131,7 +136,7 @@ def symbol_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolution.symbol_match_counts(
         resolution.ledger_symbols(read_ledger(spark, base_dir)),
         read_user_coins(spark, base_dir),
-        catalog_ingest(spark, base_dir),
+        catalog(spark, base_dir),
     )
 
 
@@ -140,18 +145,18 @@ def ambiguous_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolution.ambiguous_candidates(
         resolution.ledger_symbols(read_ledger(spark, base_dir)),
         read_user_coins(spark, base_dir),
-        catalog_ingest(spark, base_dir),
+        catalog(spark, base_dir),
     )
 
 
 def override_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """User overrides that cannot apply."""
-    return resolution.override_violations(read_overrides(spark, base_dir), catalog_ingest(spark, base_dir))
+    return resolution.override_violations(read_overrides(spark, base_dir), catalog(spark, base_dir))
 
 
 def catalog_symbol_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog symbols carried by more than one coin."""
-    return resolution.catalog_symbol_collisions(catalog_ingest(spark, base_dir))
+    return resolution.catalog_symbol_collisions(catalog(spark, base_dir))
 
 
 def unresolved_ticker_activity(spark: SparkSession, base_dir: str) -> DataFrame:

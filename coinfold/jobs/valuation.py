@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinfold.functions.timeutil import month_start
-from coinfold.jobs.common import PAST_CUTOFF, SPINE_DAYS, SPINE_END, TODAY, run_store
+from coinfold.jobs.common import LAST_CLOSED_MONTH, PAST_CUTOFF, SPINE_DAYS, SPINE_END, TODAY, run_store
 from coinfold.jobs.holdings import DAILY_POSITIONS_SQL, LEDGER_LEGS_SQL
 from coinfold.operators import holdings, pricing
 from coinfold.plans import valuation as plan
+from coinfold.plans.statements import close_months, statement_table
 from coinfold.schemas import AMOUNT
 from coinfold.sources.tables import read_ledger, read_market_snapshot, read_price_history, read_user_coins
 
@@ -121,6 +122,37 @@ SELECT date, count(*) AS positions,
 FROM ranked GROUP BY date
 """
 
+MONTHLY_STATEMENTS_SQL = """
+WITH legs AS (
+    SELECT received_currency AS coin, date_trunc('month', date) AS month, coalesce(received_quantity, 0) AS r, 0 AS s,
+           coalesce(received_cost_basis, 0) AS b, coalesce(received_cost_basis, 0) AS invested
+    FROM ledger WHERE received_currency IS NOT NULL AND date < TIMESTAMP '2025-01-01'
+    UNION ALL
+    SELECT sent_currency, date_trunc('month', date), 0, coalesce(sent_quantity, 0), -coalesce(sent_cost_basis, 0),
+           -(coalesce(sent_cost_basis, 0) + coalesce(realized_return, 0))
+    FROM ledger WHERE sent_currency IS NOT NULL AND date < TIMESTAMP '2025-01-01'
+),
+flows AS (SELECT coin, CAST(month AS DATE) AS month, sum(r) AS r, sum(s) AS s, sum(b) AS b, sum(invested) AS invested FROM legs GROUP BY 1, 2),
+months AS (
+    SELECT coin, CAST(unnest(generate_series(min(month), DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month FROM flows GROUP BY coin
+),
+balances AS (
+    SELECT m.coin, m.month, coalesce(f.r, 0) AS r, coalesce(f.s, 0) AS s, coalesce(f.invested, 0) AS invested,
+           CAST(sum(coalesce(f.r, 0) - coalesce(f.s, 0)) OVER w AS DECIMAL(38,18)) AS closing,
+           CAST(sum(coalesce(f.b, 0)) OVER w AS DECIMAL(38,18)) AS basis
+    FROM months m LEFT JOIN flows f ON f.coin = m.coin AND f.month = m.month
+    WINDOW w AS (PARTITION BY m.coin ORDER BY m.month)
+),
+valued AS (
+    SELECT b.*, CAST(b.closing AS DOUBLE) * h.price AS value, row_number() OVER (PARTITION BY b.coin ORDER BY b.month) AS place
+    FROM balances b LEFT JOIN price_history h ON h.symbol = lower(b.coin) AND h.date = last_day(b.month)
+)
+SELECT coin, month, CAST(closing - r + s AS DECIMAL(38,18)) AS opening_quantity, CAST(r AS DECIMAL(38,18)) AS received_quantity,
+       CAST(s AS DECIMAL(38,18)) AS sent_quantity, closing AS closing_quantity, basis AS closing_cost_basis, value AS closing_value,
+       value - CASE WHEN place = 1 THEN 0 ELSE lag(value) OVER (PARTITION BY coin ORDER BY month) END - CAST(invested AS DOUBLE) AS gain
+FROM valued
+"""
+
 # Positions at today's cutoff, priced only from the snapshot.
 TODAY_ROWS_SQL = f"""
 {LEDGER_LEGS_SQL},
@@ -360,3 +392,11 @@ def approx_position_value_quantiles(spark: SparkSession, base_dir: str) -> DataF
         ),
         "positions",
     )
+
+
+def monthly_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account statement per coin and closed month, carried on from the stored ones."""
+    store = run_store(spark, base_dir, "monthly_statements")
+    close_months(store, read_ledger(spark, base_dir), read_price_history(spark, base_dir), LAST_CLOSED_MONTH)
+    rows = statement_table(store).read()
+    return rows.select("coin", "month", *[c for c in rows.columns if c not in ("coin", "month")])

@@ -17,7 +17,7 @@ Per key, the entry from the latest ``fetched_at`` wins, then the largest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinfold.functions.parsing import (
@@ -52,10 +52,8 @@ CATALOG_FIELDS = ["id", "symbol", "name"]
 _MARKET_STRINGS = ["id", "symbol", "name", "image"]
 _MARKET_TEXTS = [c for c in SNAPSHOT_COLUMNS if c not in (*_MARKET_STRINGS, "price_change_percentage_24h_in_currency")]
 # Points as text too: one that is no number leaves its value empty instead of refusing the chart.
-CHART_BODY = (
-    "struct<body:struct<prices:array<array<string>>,market_caps:array<array<string>>,"
-    "total_volumes:array<array<string>>>,_corrupt_record:string>"
-)
+CHART_ARRAYS = ["prices", "market_caps", "total_volumes"]
+CHART_BODY = f"struct<body:struct<{','.join(f'{c}:array<array<string>>' for c in CHART_ARRAYS)}>,_corrupt_record:string>"
 
 
 def _status_reason(responses: DataFrame, parsed_ok: Column) -> Column:
@@ -137,6 +135,23 @@ def catalog_from_responses(responses: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["id"], LATEST_FIRST).select("id", "symbol", "name")
 
 
+def catalog_versions(responses: DataFrame) -> DataFrame:
+    """``(id, symbol, name, valid_from, valid_to)``: every symbol and name a coin has carried, in unbroken runs of fetches.
+
+    A run starts with the first fetch that shows these values after none or
+    others, so a return to earlier ones is a new version; ``valid_to`` is the
+    start of the coin's next version, NULL for the latest. Fetches without the
+    coin end nothing.
+    """
+    fetched = latest_per_key(
+        catalog_entries(responses).where(_catalog_entry_valid()), ["id", "fetched_at"], ["response_id", "position"])
+    in_order = Window.partitionBy("id").orderBy("fetched_at")
+    values = F.struct("symbol", "name")
+    started = fetched.withColumn("_changed", ~values.eqNullSafe(F.lag(values).over(in_order))).where("_changed")
+    return started.select(
+        "id", "symbol", "name", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_order).alias("valid_to"))
+
+
 def catalog_rejects(responses: DataFrame) -> DataFrame:
     """Refused catalog responses and entries: ``(response_id, position, id, reason)``."""
     rows = _with_catalog_fields(_page_rows(responses), ["response_id", "reason", "position"])
@@ -221,15 +236,34 @@ def top_by_market_cap(snapshot: DataFrame, k: int | None) -> DataFrame:
 # -- daily charts -----------------------------------------------------------
 
 
+def _odd_chart(text: Column) -> Column:
+    """The chart in ``text`` whose parts have unexpected shapes; what is no array of pairs counts as absent. NULL if not JSON."""
+    body = F.try_parse_json(text)
+
+    def pairs(name: str) -> Column:
+        listed = F.try_variant_get(body, f"$.body.{name}", "array<variant>")
+        return F.transform(listed, lambda pair: F.try_variant_get(pair, "$", "array<string>")).alias(name)
+
+    return F.when(body.isNotNull(), F.struct(*[pairs(name) for name in CHART_ARRAYS]))
+
+
 def _parse_chart(responses: DataFrame) -> DataFrame:
-    parsed = with_parsed(
+    """Responses with ``chart`` (its three arrays) and ``reason`` (NULL when accepted).
+
+    The fixed schema is fast but refuses a whole body for one odd value, so a
+    refused body is read a second time, value by value.
+    """
+    columns = ["response_id", "coin_id", "fetched_at", "status"]
+    strict = with_parsed(
         responses,
-        ["response_id", "coin_id", "fetched_at", "status"],
+        columns,
         F.when(looks_like_object(F.col("body")), F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), CHART_BODY)),
-        "chart",
+        "strict",
     )
-    ok = F.col("chart.body").isNotNull() & F.col("chart._corrupt_record").isNull()
-    return parsed.withColumn("reason", _status_reason(parsed, ok))
+    refused = F.col("strict._corrupt_record")
+    chart = F.when(refused.isNull(), F.col("strict.body")).when(F.col("status") == 200, _odd_chart(refused))
+    parsed = with_parsed(strict, columns, chart, "chart")
+    return parsed.withColumn("reason", _status_reason(parsed, F.col("chart").isNotNull()))
 
 
 def chart_rejects(responses: DataFrame) -> DataFrame:
@@ -252,10 +286,10 @@ def chart_points(responses: DataFrame, tz: str = "UTC") -> DataFrame:
     copied onto every exploded row.
     """
     accepted = _parse_chart(responses).where(F.col("reason").isNull())
-    caps = F.col("chart.body.market_caps")
-    vols = F.col("chart.body.total_volumes")
+    caps = F.col("chart.market_caps")
+    vols = F.col("chart.total_volumes")
     points = F.transform(
-        F.col("chart.body.prices"),
+        F.col("chart.prices"),
         lambda pair, i: F.struct(
             i.alias("position"),
             day_of_epoch_ms(finite(F.get(pair, 0)), tz).alias("date"),

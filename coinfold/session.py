@@ -45,15 +45,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
-
-
-def store_dir(spark: SparkSession) -> str:
-    """Root folder of the versioned table store used by the refresh jobs.
-
-    ``spark.coinfold.store.dir`` wins; otherwise a ``coinfold-store`` folder
-    under the shared checkpoint folder is used.
-    """
-    configured = spark.conf.get(STORE_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/coinfold-store"

@@ -45,16 +45,23 @@ class TableStore:
     def _exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
-    def _version_folders(self, name: str) -> list[tuple[int, str]]:
-        folder = f"{self.root}/{name}"
-        if not self._exists(folder):
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders in ``path``, none if it does not exist."""
+        if not self._exists(path):
             return []
-        found = []
-        for status in self._fs(folder).listStatus(self._path(folder)):
-            match = _VERSION.match(status.getPath().getName())
-            if status.isDirectory() and match:
-                found.append((int(match.group(1)), status.getPath().toString()))
-        return sorted(found)
+        return [s.getPath().getName() for s in self._fs(path).listStatus(self._path(path)) if s.isDirectory()]
+
+    def _version_folders(self, name: str) -> list[tuple[int, str]]:
+        found = [m for f in self.folders(f"{self.root}/{name}") if (m := _VERSION.match(f))]
+        return sorted((int(m[1]), f"{self.root}/{name}/{m[0]}") for m in found)
+
+    def is_marked(self, path: str) -> bool:
+        """Whether ``mark`` was called for ``path``, relative to the root."""
+        return self._exists(f"{self.root}/{path}")
+
+    def mark(self, path: str) -> None:
+        """Leave an empty file at ``path``, relative to the root."""
+        self._fs(self.root).create(self._path(f"{self.root}/{path}"), True).close()
 
     # -- reading -----------------------------------------------------------
     def current_path(self, name: str) -> str | None:
@@ -77,24 +84,10 @@ class TableStore:
         taken = [n for n, _ in self._version_folders(name)]
         return f"{self.root}/{name}/v{(max(taken) + 1 if taken else 1):08d}"
 
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        sort_within: Sequence[str] = (),
-    ) -> str:
+    def replace(self, name: str, rows: DataFrame) -> str:
         """Full refresh: ``rows`` become the table's new version."""
         target = self._next_folder(name)
-        out = rows
-        if partition_by:
-            out = out.repartition(*partition_by)
-        if sort_within:
-            out = out.sortWithinPartitions(*partition_by, *sort_within)
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        rows.write.mode("errorifexists").parquet(target)
         return target
 
     def replace_unless_empty(self, name: str, rows: DataFrame) -> bool:
@@ -113,25 +106,17 @@ class TableStore:
         self._fs(target).create(self._path(f"{target}/_SUCCESS"), False).close()
         return True
 
-    def upsert(
-        self,
-        name: str,
-        new_rows: DataFrame,
-        keys: Sequence[str],
-        schema: T.StructType,
-        partition_by: Sequence[str] = (),
-        sort_within: Sequence[str] = (),
-    ) -> str:
+    def upsert(self, name: str, new_rows: DataFrame, keys: Sequence[str], schema: T.StructType) -> str:
         """Keyed upsert: new rows win in every column, NULLs included; other old rows stay."""
-        merged = keyed_upsert(self.read(name, schema), self._incoming(name, new_rows, schema), keys)
-        return self.replace(name, merged, partition_by, sort_within)
+        merged = keyed_upsert(self.read(name, schema), self.incoming(name, new_rows, schema), keys)
+        return self.replace(name, merged)
 
     def insert_missing(self, name: str, new_rows: DataFrame, keys: Sequence[str], schema: T.StructType) -> str:
         """Insert only rows whose key is not stored yet; stored rows never change."""
-        merged = insert_if_absent(self.read(name, schema), self._incoming(name, new_rows, schema), keys)
+        merged = insert_if_absent(self.read(name, schema), self.incoming(name, new_rows, schema), keys)
         return self.replace(name, merged)
 
-    def _incoming(self, name: str, new_rows: DataFrame, schema: T.StructType) -> DataFrame:
+    def incoming(self, name: str, new_rows: DataFrame, schema: T.StructType) -> DataFrame:
         """Write ``new_rows`` once as table ``<name>__incoming`` and read them back.
 
         A merge uses the new rows twice (their keys, then the rows), which

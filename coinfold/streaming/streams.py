@@ -8,7 +8,8 @@ key's whole current value rather than a delta, replaying a batch after a
 restart rewrites the same rows, and the query checkpoint (progress and state)
 makes a restarted query continue where it stopped without counting a file
 twice. No watermark is used: state is one row per key (currency, day, coin
-id, or (symbol, date)), and late rows must still count.
+id, or (symbol, date)), and late rows must still count. As such state only
+grows, it is kept on the executors' disks rather than in their memory.
 
 "Latest wins" loads keep, per key, the ``max_by`` of the row by
 (fetched_at, response_id, position), which is order-independent, so the
@@ -17,20 +18,25 @@ result does not depend on the order in which responses arrive.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinfold.functions.parsing import iso_timestamp, measure
 from coinfold.operators import ingest
-from coinfold.operators.holdings import ledger_legs
+from coinfold.operators.holdings import is_open, ledger_legs
+from coinfold.operators.pricing import live_prices
 from coinfold.schemas import AMOUNT, TABLE_SCHEMAS
 from coinfold.sinks.store import TableStore
 from coinfold.sources.tables import table_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 HOLDINGS = T.StructType(
     [T.StructField("coin", T.StringType()), T.StructField("quantity", AMOUNT), T.StructField("cost_basis", AMOUNT)]
 )
@@ -50,7 +56,15 @@ LATEST_PRICES = T.StructType(
         T.StructField("last_updated", T.TimestampType()),
     ]
 )
-STREAM_HISTORY = T.StructType(TABLE_SCHEMAS["price_history"].fields)
+LIVE_COINS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("market_cap_rank", T.IntegerType()),
+        T.StructField("current_price", T.DoubleType()),
+    ]
+)
+VALUED = T.StructType([*HOLDINGS.fields, T.StructField("price", T.DoubleType()), T.StructField("value", T.DoubleType())])
 REJECTS = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -98,23 +112,17 @@ def daily_activity_updates(ledger: DataFrame) -> DataFrame:
     )
 
 
-def latest_price_updates(market_responses: DataFrame) -> DataFrame:
-    """Latest valid coin object per id: symbol, price (absent as 0) and update time."""
+def latest_coin_updates(market_responses: DataFrame) -> DataFrame:
+    """Latest valid coin object per id: symbol, rank, price (absent as 0) and update time."""
     elements = ingest.market_elements(market_responses).where(F.col("reject_reason").isNull())
-    rows = elements.select(
-        "id",
+    coin = F.struct(
         "symbol",
+        F.col("market_cap_rank").try_cast("int").alias("market_cap_rank"),
         measure(F.col("current_price")).alias("current_price"),
         iso_timestamp(F.col("last_updated")).alias("last_updated"),
-        "fetched_at",
-        "response_id",
-        "position",
     )
-    return rows.groupBy("id").agg(
-        F.max_by(
-            F.struct("symbol", "current_price", "last_updated"), F.struct("fetched_at", "response_id", "position")
-        ).alias("p")
-    ).select("id", "p.symbol", "p.current_price", "p.last_updated")
+    latest = elements.groupBy("id").agg(F.max_by(coin, F.struct("fetched_at", "response_id", "position")).alias("p"))
+    return latest.select("id", "p.*")
 
 
 def history_updates(chart_responses: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -128,6 +136,14 @@ def history_updates(chart_responses: DataFrame, mappings: DataFrame) -> DataFram
     ).select("symbol", "date", "p.price", "p.market_cap", "p.total_volume")
 
 
+def valued_now(positions: DataFrame, coins: DataFrame) -> DataFrame:
+    """``positions`` worth more than 0 at the price of their ticker's leading coin, with ``price`` and ``value``."""
+    prices = live_prices(coins).select("symbol", "price")
+    value = F.col("price") * F.col("quantity").cast("double")
+    rows = positions.join(prices, F.lower("coin") == F.col("symbol")).withColumn("value", value)
+    return rows.where(F.col("value") > 0).select(*VALUED.fieldNames())
+
+
 def reject_stream(catalog: DataFrame, markets: DataFrame, charts: DataFrame) -> DataFrame:
     """Refused responses of the three streams, each (source, response_id) once."""
     return ingest.payload_rejects(catalog, markets, charts)
@@ -136,6 +152,24 @@ def reject_stream(catalog: DataFrame, markets: DataFrame, charts: DataFrame) ->
 # -- running them -------------------------------------------------------------
 
 
+def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start ``writer`` with its state on disk; a query keeps the settings that the session has at its start."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, DISK_STATE)
+    try:
+        writer = writer.option("checkpointLocation", checkpoint)
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
+
+
+def each_batch(updates: DataFrame, write: Callable[[DataFrame], object], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start ``updates`` in update mode and hand the changed rows of every micro-batch to ``write``."""
+    writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
+    return _start(updates, writer, checkpoint, available_now)
+
+
 def upsert_each_batch(
     updates: DataFrame,
     store: TableStore,
@@ -146,17 +180,36 @@ def upsert_each_batch(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ``updates`` in update mode, upserting every micro-batch into ``table``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(table, batch.select(*schema.fieldNames()), keys, schema)
-
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return each_batch(updates, lambda batch: store.upsert(table, batch, keys, schema), checkpoint, available_now)
 
 
 def append_files(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append a stream to Parquet files with the exactly-once file sink."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(stream, stream.writeStream.format("parquet").option("path", path), checkpoint, available_now)
+
+
+def value_portfolio(
+    ledger: DataFrame, market_responses: DataFrame, store: TableStore, checkpoints: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Keep table ``stream_portfolio`` valued while trades and market pages arrive; returns both running queries.
+
+    Each stream has a query with saved progress of its own, which keeps one
+    table: positions per currency, and the latest state of every coin. After
+    either changes, all open positions are valued anew from both tables, so a
+    trade waits for its price, and a price counts without a new trade.
+    """
+    one_at_a_time = threading.Lock()
+
+    def kept(table: str, keys: Sequence[str], schema: T.StructType) -> Callable[[DataFrame], None]:
+        def write(batch: DataFrame) -> None:
+            with one_at_a_time:
+                store.upsert(table, batch, keys, schema)
+                positions = store.read("stream_holdings", HOLDINGS).where(is_open(F.col("quantity"), F.col("cost_basis")))
+                store.replace("stream_portfolio", valued_now(positions, store.read("stream_coins", LIVE_COINS)))
+
+        return write
+
+    return [
+        each_batch(holdings_updates(ledger), kept("stream_holdings", ["coin"], HOLDINGS), f"{checkpoints}/holdings", available_now),
+        each_batch(latest_coin_updates(market_responses), kept("stream_coins", ["id"], LIVE_COINS), f"{checkpoints}/coins", available_now),
+    ]

@@ -53,6 +53,26 @@ def test_text_points_and_trailing_text_in_charts(spark):
     assert [(r.response_id, r.reason) for r in ingest.chart_rejects(charts).collect()] == [(1, "unparseable")]
 
 
+def test_charts_with_odd_arrays_keep_their_good_points(spark):
+    day = 1704067200000
+    prices = [[day, 1.5], 7, [day + 86400000, 2.5], None, "n/a"]
+    bodies = [{"prices": prices, "total_volumes": [7, 8, [day, 9]]}, {"prices": prices, "market_caps": "none", "total_volumes": None},
+              {"prices": "n/a"}, {"prices": {"a": 1}}, [1]]
+    charts = spark.createDataFrame([(i, f"c{i}", NOW, 200, json.dumps(b)) for i, b in enumerate(bodies)], CHART)
+    points = ingest.chart_points(charts).orderBy("coin_id", "position").collect()
+    assert [(r.coin_id, r.position, r.price, r.market_cap, r.total_volume) for r in points] == [
+        ("c0", 0, 1.5, None, None), ("c0", 2, 2.5, None, 9.0), ("c1", 0, 1.5, None, None), ("c1", 2, 2.5, None, None)]
+    assert [(r.response_id, r.reason) for r in ingest.chart_rejects(charts).collect()] == [(4, "unparseable")]
+
+
+def test_a_failed_market_load_keeps_the_snapshot(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    only = lambda name: spark.createDataFrame([(name,)], "id string")
+    both = pages(spark, [coin(), coin(id="b")])
+    assert [r.id for r in market_refresh.refresh_snapshot(store, both, only("a"), None).collect()] == ["a"]
+    assert [r.id for r in market_refresh.refresh_snapshot(store, pages(spark, "oops"), only("b"), None).collect()] == ["a"]
+
+
 def test_snapshot_empties_when_nothing_is_tracked(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     none, both = spark.createDataFrame([], "id string"), spark.createDataFrame([("a",)], "id string")

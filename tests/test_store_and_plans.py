@@ -14,7 +14,7 @@ from coinfold.jobs import lots as lots_jobs, refresh, valuation as valuation_job
 from coinfold.operators import holdings, resolution
 from coinfold.schemas import PRICE_HISTORY, SYMBOL_TO_ID
 from coinfold.sinks.store import TableStore
-from coinfold.plans import market_refresh as market_plan
+from coinfold.plans import daily_refresh, market_refresh as market_plan
 from coinfold.sources.tables import read_ledger, read_overrides, read_table
 from coinfold.streaming import streams
 
@@ -63,8 +63,9 @@ def test_an_empty_refresh_keeps_the_current_version(spark):
 def test_later_market_steps_do_not_rescan_the_ledger(spark, data_root):
     base = f"{data_root}/sf0.001"
     store = TableStore(spark, tempfile.mkdtemp(prefix="coinfold-store-"), seed_dir=base)
-    catalog = market_plan.refresh_catalog(store, read_table(spark, base, "catalog_responses"))
-    resolved, mappings = market_plan.refresh_mappings(store, read_ledger(spark, base), catalog, read_overrides(spark, base))
+    market_plan.refresh_catalog(store, read_table(spark, base, "catalog_responses"))
+    resolved = market_plan.resolve_tickers(store, read_ledger(spark, base), read_overrides(spark, base))
+    mappings = market_plan.insert_mappings(store)
     # The snapshot and history steps read the stored resolution, not the ledger.
     for df in (resolved, mappings):
         assert "ledger.parquet" not in _plan(df)
@@ -123,15 +124,85 @@ def test_ledger_scan_is_pruned_and_filtered(spark, data_root):
     assert "fee_amount" not in read_schema and "type" not in read_schema
 
 
-def test_history_upsert_twice_gives_the_same_table(spark, data_root):
+def test_history_upsert_rewrites_only_months_that_change(spark, data_root):
     base = f"{data_root}/sf0.001"
     store = TableStore(spark, tempfile.mkdtemp(prefix="coinfold-store-"), seed_dir=base)
+    table = market_plan.history_table(store)
     new_rows = refresh.history_ingest(spark, base)
-    store.upsert("price_history", new_rows, ["symbol", "date"], PRICE_HISTORY)
-    once = {tuple(r) for r in store.read("price_history", PRICE_HISTORY).collect()}
-    store.upsert("price_history", new_rows, ["symbol", "date"], PRICE_HISTORY)
-    twice = {tuple(r) for r in store.read("price_history", PRICE_HISTORY).collect()}
-    assert once == twice
+    assert len(table.upsert(new_rows)) > 12
+    once, files = {tuple(r) for r in table.read().collect()}, set(table.read().inputFiles())
+    # The same rows again change nothing, so nothing is written.
+    assert table.upsert(new_rows) == []
+    assert set(table.read().inputFiles()) == files
+    reader = table.read()
+    june, unseen = dt.date(2024, 6, 1), dt.date(2030, 1, 1)
+    known = next(r for r in once if r[-1] == june)
+    later = [(known[0], known[1], None, 1.0, 2.0), ("brand-new", dt.date(2030, 1, 9), 1.0, None, None)]
+    assert table.upsert(spark.createDataFrame(later, PRICE_HISTORY)) == [june, unseen]
+    assert {tuple(r) for r in table.read().collect()} == once - {known} | {(*later[0], june), (*later[1], unseen)}
+    kept = {f for f in table.read().inputFiles() if "month=2024-06-01" not in f and "month=2030-01-01" not in f}
+    assert kept == {f for f in files if "month=2024-06-01" not in f}
+    # A reader that began before the write still sees the whole earlier table.
+    assert {tuple(r) for r in reader.collect()} == once
+    assert {r.month for r in table.read([june, dt.date(1999, 1, 1)]).select("month").collect()} == {june}
+
+
+def test_one_month_can_span_several_tasks(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="coinfold-store-"))
+    table = market_plan.history_table(store)
+    rows = spark.range(20_000).select(F.format_string("s%06d", "id").alias("symbol"), F.lit(dt.date(2024, 6, 2)).alias("date"),
+                                      F.lit(1.0).alias("price"), F.lit(1.0).alias("market_cap"), F.lit(1.0).alias("total_volume"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.upsert(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(table.read().inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _daily_run(spark, store, base):
+    return daily_refresh.daily_refresh(
+        store, *[read_table(spark, base, f"{kind}_responses") for kind in ("catalog", "market", "chart")],
+        read_ledger(spark, base), read_overrides(spark, base), dt.datetime(2025, 1, 1, 12), 30, dt.date(2025, 1, 1))
+
+
+def _stored_tables(store) -> dict:
+    """Rows of every current table by name."""
+    spark, tables = store.spark, {}
+    for name in ("catalog", "user_coins", "ticker_resolution", "market_snapshot", "portfolio", "value", "cost_basis", "payload_rejects"):
+        tables[name] = sorted(map(str, spark.read.parquet(store.current_path(name)).collect()))
+    return tables | {"price_history": sorted(map(str, market_plan.history_table(store).read().collect()))}
+
+
+def test_a_stopped_daily_run_continues_to_the_same_tables(spark, data_root, monkeypatch):
+    base = f"{data_root}/odd"
+    whole = TableStore(spark, tempfile.mkdtemp(prefix="coinfold-store-"), seed_dir=base)
+    _daily_run(spark, whole, base)
+    want = _stored_tables(whole)
+    stopped = TableStore(spark, tempfile.mkdtemp(prefix="coinfold-store-"), seed_dir=base)
+    mark, marks = TableStore.mark, []
+
+    def stop_before_each_first_mark(store, path):
+        """Every step is stopped after its writes, before it counts as done."""
+        if path not in marks:
+            marks.append(path)
+            raise InterruptedError(path)
+        mark(store, path)
+
+    monkeypatch.setattr(TableStore, "mark", stop_before_each_first_mark)
+    for _ in range(9):
+        with pytest.raises(InterruptedError):
+            _daily_run(spark, stopped, base)
+    positions = _daily_run(spark, stopped, base)
+    assert len(marks) == 9 and _stored_tables(stopped) == want
+    assert positions.count() == len(want["portfolio"]) > 0
+    monkeypatch.setattr(TableStore, "mark", mark)
+    # A finished run is not continued: the next call starts anew. Only tickers mapped by the first run count as known now.
+    _daily_run(spark, stopped, base)
+    again = _stored_tables(stopped)
+    assert [name for name in want if again[name] != want[name]] == ["ticker_resolution"]
+    assert stopped.is_marked("_runs/daily_refresh/2/cost_basis")
 
 
 def _land(data_root: str, landing: str, name: str, where: str) -> None:
