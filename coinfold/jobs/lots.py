@@ -110,6 +110,14 @@ WHERE o.quantity > 0 AND l.price > 0
 GROUP BY 1, 2
 """
 
+UNMATCHED_SALES_SQL = f"""
+WITH {FIFO_ROWS_SQL}
+SELECT currency, date AS date_sold, qty AS quantity, CAST(e0 - s0 AS DECIMAL(38,18)) AS matched_quantity,
+       CAST(qty - (e0 - s0) AS DECIMAL(38,18)) AS unmatched_quantity,
+       CAST(basis + realized AS DOUBLE) * CAST(qty - (e0 - s0) AS DOUBLE) / CAST(qty AS DOUBLE) AS proceeds
+FROM sale_spans WHERE qty > e0 - s0 AND lower(currency) <> 'usd'
+"""
+
 COIN_SUMMARY_SQL = f"""
 WITH legs AS (
     SELECT received_currency AS coin, coalesce(received_quantity, 0) AS qb, coalesce(received_cost_basis, 0) AS cb,
@@ -166,6 +174,11 @@ def unrealized_by_term(spark: SparkSession, base_dir: str, as_of: dt.datetime =
     return lots.unrealized_by_term(lots.open_lots(read_ledger(spark, base_dir)), live, as_of)
 
 
+def unmatched_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales that the ledger holds no earlier receipt for."""
+    return lots.unmatched_sales(read_ledger(spark, base_dir))
+
+
 def coin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ledger currency: bought, sold, current, realized, live price, value and unrealized return."""
     live = pricing.live_prices(read_market_snapshot(spark, base_dir))

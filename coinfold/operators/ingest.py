@@ -304,13 +304,8 @@ def chart_points(responses: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
-def history_from_responses(responses: DataFrame, mappings: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Daily ``(symbol, date, price, market_cap, total_volume)`` per mapped ticker.
-
-    The latest point per (coin id, day) is chosen before the join, so at most
-    one row per coin and day meets the mappings; a symbol maps to one id, so
-    the result has one row per (symbol, date).
-    """
+def daily_points(responses: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The latest point of each coin and day: ``(coin_id, date, price, market_cap, total_volume)``."""
     latest = (
         chart_points(responses, tz)
         .groupBy("coin_id", "date")
@@ -321,8 +316,18 @@ def history_from_responses(responses: DataFrame, mappings: DataFrame, tz: str =
             ).alias("p")
         )
     )
+    return latest.select("coin_id", "date", "p.*")
+
+
+def history_from_responses(responses: DataFrame, mappings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Daily ``(symbol, date, price, market_cap, total_volume)`` per mapped ticker.
+
+    The latest point per (coin id, day) is chosen before the join, so at most
+    one row per coin and day meets the mappings; a symbol maps to one id, so
+    the result has one row per (symbol, date).
+    """
     ids = mappings.where(F.col("id").isNotNull()).select("symbol", F.col("id").alias("coin_id"))
-    return latest.join(ids, "coin_id").select("symbol", "date", "p.price", "p.market_cap", "p.total_volume")
+    return daily_points(responses, tz).join(ids, "coin_id").select("symbol", "date", "price", "market_cap", "total_volume")
 
 
 # -- all rejects ------------------------------------------------------------

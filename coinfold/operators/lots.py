@@ -10,9 +10,10 @@ sold quantity, the unmatched excess after each event is
 ``[S_k - s_k - D_before, S_k - D_k)`` of the same axis. A (lot, sale) pair
 matches the overlap of the two intervals.
 
-Both running sums and the running maximum are computed with the blocked scan
-of ``coinfold.operators.scan``, so a currency holding most of the ledger is
-still spread over many tasks. The overlaps come from one ordered pass over
+Both running sums and the running maximum are computed per hour and carried from
+hour to hour, so a currency holding most of the ledger is still spread over many
+tasks. The overlaps are found with the blocked scan of
+``coinfold.operators.scan``. They come from one ordered pass over
 interval starts (lots and sales merged by position): at each start, the
 latest lot and the latest sale seen so far are the only pair that can begin
 to overlap there, so every matching pair is emitted exactly once and no
@@ -26,13 +27,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinfold.functions.timeutil import ntz_literal
+from coinfold.functions.timeutil import ntz_epoch_micros, ntz_literal
 from coinfold.operators.scan import BLOCK, block_count, carry_last, range_blocks
 from coinfold.schemas import AMOUNT
+from coinfold.sinks.scratch import stored
 
 LOT = 0
 SALE = 1
 HEADROOM = "decimal(37,18)"
+SPAN_MICROS = 3_600_000_000
 
 
 def _amount(c: Column) -> Column:
@@ -78,52 +81,39 @@ def lot_events(ledger: DataFrame) -> DataFrame:
     return ledger.select(F.inline(legs)).where(F.col("currency").isNotNull() & (F.col("qty") > 0))
 
 
-def ledger_blocks(ledger: DataFrame, rows_per_block: int | None = None) -> int:
-    """Blocks for the events of ``ledger``, each ledger row giving at most two."""
-    return block_count(ledger, rows_per_block and max(rows_per_block // 2, 1))
+def fifo_positions(events: DataFrame) -> DataFrame:
+    """Events with their interval ``[start, end)`` on the cumulative-quantity axis.
 
-
-def fifo_positions(events: DataFrame, blocks: int) -> DataFrame:
-    """Events with their interval ``[start, end)`` on the cumulative-quantity axis."""
+    Running sums are taken inside each hour of a currency, written once, and
+    then lifted by what its earlier hours carry in. So one busy currency is
+    spread over as many tasks as it has hours with trades.
+    """
     order = ["date", "kind"]
-    blocked = range_blocks(events, ["currency", *order], blocks)
+    zero = F.lit(0).cast(AMOUNT)
     inside = Window.partitionBy("currency", BLOCK).orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prior = inside.rowsBetween(Window.unboundedPreceding, -1)
-    received = F.when(F.col("kind") == LOT, F.col("qty")).otherwise(F.lit(0).cast(AMOUNT))
-    sold = F.when(F.col("kind") == SALE, F.col("qty")).otherwise(F.lit(0).cast(AMOUNT))
-    local = blocked.select(
+    received = F.when(F.col("kind") == LOT, F.col("qty")).otherwise(zero)
+    sold = F.when(F.col("kind") == SALE, F.col("qty")).otherwise(zero)
+    local = events.withColumn(BLOCK, F.floor(ntz_epoch_micros(F.col("date")) / SPAN_MICROS)).select(
         "*",
         _amount(F.sum(received).over(upto)).alias("r_loc"),
         _amount(F.sum(sold).over(upto)).alias("s_loc"),
     ).withColumn("g_loc", _minus(F.col("s_loc"), F.col("r_loc")))
-    local = local.select(
-        "*",
-        F.max("g_loc").over(upto).alias("m_loc"),
-        F.max("g_loc").over(prior).alias("m_prev"),
-    )
-    zero = F.lit(0).cast(AMOUNT)
-    if blocks <= 1:
-        joined = local.select("*", zero.alias("r_off"), zero.alias("s_off"), zero.alias("d_off"))
-    else:
-        # What every block inherits from the blocks of the same currency before it.
-        before = Window.partitionBy("currency").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        summary = local.groupBy("currency", BLOCK).agg(
-            _amount(F.sum(received)).alias("r_tot"),
-            _amount(F.sum(sold)).alias("s_tot"),
-            F.max("g_loc").alias("m_max"),
-        )
-        summary = summary.select(
-            "currency",
-            BLOCK,
-            "m_max",
-            _amount(F.coalesce(F.sum("r_tot").over(before), zero)).alias("r_off"),
-            _amount(F.coalesce(F.sum("s_tot").over(before), zero)).alias("s_off"),
-        ).withColumn("g_blk", _plus(_minus(F.col("s_off"), F.col("r_off")), F.col("m_max")))
-        summary = summary.withColumn(
-            "d_off", _amount(F.greatest(F.coalesce(F.max("g_blk").over(before), zero), zero))
-        )
-        joined = local.join(summary.drop("m_max", "g_blk"), ["currency", BLOCK])
+    local = local.withColumn("m_loc", F.max("g_loc").over(upto))
+    local = stored(local.withColumn("m_prev", F.lag("m_loc").over(inside)), "running-sums")
+    # What every hour inherits from the hours of the same currency before it.
+    before = Window.partitionBy("currency").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    summary = local.groupBy("currency", BLOCK).agg(
+        F.max("r_loc").alias("r_tot"), F.max("s_loc").alias("s_tot"), F.max("m_loc").alias("m_max"))
+    summary = summary.select(
+        "currency",
+        BLOCK,
+        "m_max",
+        _amount(F.coalesce(F.sum("r_tot").over(before), zero)).alias("r_off"),
+        _amount(F.coalesce(F.sum("s_tot").over(before), zero)).alias("s_off"),
+    ).withColumn("g_blk", _plus(_minus(F.col("s_off"), F.col("r_off")), F.col("m_max")))
+    summary = summary.withColumn("d_off", _amount(F.greatest(F.coalesce(F.max("g_blk").over(before), zero), zero)))
+    joined = local.join(summary.drop("m_max", "g_blk"), ["currency", BLOCK])
     lift = _minus(F.col("s_off"), F.col("r_off"))
     cum_r = _plus(F.col("r_off"), F.col("r_loc"))
     cum_s = _plus(F.col("s_off"), F.col("s_loc"))
@@ -160,8 +150,9 @@ def _as_double(c: Column) -> Column:
 
 def lot_disposals(ledger: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Sales matched to earlier lots: quantity, dates, basis, proceeds, return and term."""
-    blocks = ledger_blocks(ledger, rows_per_block)
-    matches = fifo_matches(fifo_positions(lot_events(ledger), blocks), blocks)
+    # A ledger row gives at most two events.
+    blocks = block_count(ledger, rows_per_block and max(rows_per_block // 2, 1))
+    matches = fifo_matches(fifo_positions(lot_events(ledger)), blocks)
     quantity = _as_double(F.col("quantity"))
     proceeds = _as_double(_plus(F.col("sale.basis"), F.col("sale.realized"))) * quantity / _as_double(F.col("sale.qty"))
     cost_basis = _as_double(F.col("lot.basis")) * quantity / _as_double(F.col("lot.qty"))
@@ -178,14 +169,14 @@ def lot_disposals(ledger: DataFrame, rows_per_block: int | None = None) -> DataF
     )
 
 
-def open_lots(ledger: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def open_lots(ledger: DataFrame) -> DataFrame:
     """What remains of each lot after all sales: ``(date, currency, price, quantity, cost_basis)``.
 
     Sales consume the received axis from 0 up to the currency's total
     matched quantity, so a lot keeps ``end - max(start, matched)``; no pair
     join is needed.
     """
-    positions = fifo_positions(lot_events(ledger), ledger_blocks(ledger, rows_per_block))
+    positions = fifo_positions(lot_events(ledger))
     matched = positions.where(F.col("kind") == SALE).groupBy("currency").agg(F.max("end").alias("matched"))
     lots = positions.where(F.col("kind") == LOT).join(matched, "currency", "left")
     remaining = _minus(F.col("end"), F.greatest(F.col("start"), F.coalesce(F.col("matched"), F.lit(0).cast(AMOUNT))))
@@ -300,3 +291,24 @@ def coin_summary(ledger: DataFrame, live: DataFrame) -> DataFrame:
         value.alias("value"),
         (value - _as_double(current_basis)).alias("unrealized_return"),
     )
+
+
+def unmatched_sales(ledger: DataFrame) -> DataFrame:
+    """Sales of more than was received before them, with the part that no lot covers.
+
+    ``(currency, date_sold, quantity, matched_quantity, unmatched_quantity, proceeds)``;
+    proceeds are those of the unmatched part. The money of account, USD in any
+    letter case, is no holding and gives no rows.
+    """
+    sales = fifo_positions(lot_events(ledger)).where((F.col("kind") == SALE) & (F.lower("currency") != "usd"))
+    matched = _minus(F.col("end"), F.col("start"))
+    unmatched = _minus(F.col("qty"), matched)
+    share = _as_double(unmatched) / _as_double(F.col("qty"))
+    return sales.where(unmatched > 0).select(
+        "currency",
+        F.col("date").alias("date_sold"),
+        F.col("qty").alias("quantity"),
+        matched.alias("matched_quantity"),
+        unmatched.alias("unmatched_quantity"),
+        (_as_double(_plus(F.col("basis"), F.col("realized"))) * share).alias("proceeds"),
+    )

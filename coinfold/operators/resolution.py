@@ -90,7 +90,7 @@ def ambiguous_candidates(
     shared = catalog_match_counts(catalog).where(F.col("matches") >= 2).select("symbol")
     candidates = catalog.join(shared, "symbol").join(unmapped, "symbol", "left_semi").select("symbol", "id", "name")
     numbered = ordinal_within(candidates, "symbol", ["id"], "choice", block_count(candidates, rows_per_block))
-    return numbered.select("symbol", "choice", "id", "name")
+    return numbered.select("symbol", F.col("choice").cast("int").alias("choice"), "id", "name")
 
 
 def tracked_ids(resolution: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ traded currency to one task. Instead rows are range-partitioned on
 (key, order), so a hot key is split into many blocks of bounded size, and
 each scan runs in two levels: a window inside each (key, block), then a small
 window over per-block summaries that gives each block what the blocks before
-it carry in. The blocked rows are checkpointed to the shared checkpoint
+it carry in. The blocked rows are written to the shared checkpoint
 folder, which pins the block assignment (range bounds come from sampling)
 and cuts the lineage for recovery after a lost executor.
 """
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinfold.session import checkpoint_dir
+from coinfold.sinks.scratch import stored
 
 BLOCK = "_block"
 
@@ -41,9 +41,7 @@ def range_blocks(df: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
     """
     if blocks <= 1:
         return df.withColumn(BLOCK, F.lit(0))
-    checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(blocks, *order).withColumn(BLOCK, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    return stored(df.repartitionByRange(blocks, *order).withColumn(BLOCK, F.spark_partition_id()), "blocks")
 
 
 def _within(key: str, order: Sequence[str]) -> Window:
@@ -97,6 +95,6 @@ def ordinal_within(df: DataFrame, key: str, order: Sequence[str], name: str, blo
     )
     return (
         local.join(offsets, [key, BLOCK])
-        .withColumn(name, (F.col(name) + F.col("_offset")).cast("int"))
+        .withColumn(name, F.col(name) + F.col("_offset"))
         .drop(BLOCK, "_offset")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinfold.operators.holdings import daily_holdings
-from coinfold.operators.pricing import daily_totals, price_table, priced_positions
+from coinfold.operators.pricing import daily_totals, price_table, value_positions
 from coinfold.schemas import AMOUNT
 from coinfold.sinks.store import TableStore
 
@@ -36,10 +36,10 @@ VALUE = T.StructType([T.StructField("date", T.DateType()), T.StructField("value"
 COST_BASIS = T.StructType([T.StructField("date", T.DateType()), T.StructField("cost_basis", AMOUNT)])
 
 
-def portfolio_history(
+def valued_history(
     ledger: DataFrame, history: DataFrame, snapshot: DataFrame, end: dt.datetime, days: int, today: dt.date
 ) -> DataFrame:
-    """Priced open positions ``(date, coin, quantity, value, cost_basis)`` for every spine day."""
+    """Open positions worth more than 0 on every spine day, with their ``price`` and ``value``."""
     positions = daily_holdings(ledger, end, days)
     first_day = (end - dt.timedelta(days=max(days, 1) - 1)).date()
     # Only prices inside the spine can match; the range filter reaches the scan.
@@ -48,7 +48,14 @@ def portfolio_history(
         snapshot,
         today,
     )
-    return priced_positions(positions, prices)
+    return value_positions(positions, prices).where(F.col("value") > 0)
+
+
+def portfolio_history(
+    ledger: DataFrame, history: DataFrame, snapshot: DataFrame, end: dt.datetime, days: int, today: dt.date
+) -> DataFrame:
+    """Priced open positions ``(date, coin, quantity, value, cost_basis)`` for every spine day."""
+    return valued_history(ledger, history, snapshot, end, days, today).select(*POSITIONS.fieldNames())
 
 
 def write_positions(store: TableStore, positions: DataFrame) -> DataFrame:

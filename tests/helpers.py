@@ -8,6 +8,7 @@ import math
 
 SPARK_TO_DUCK = {
     "decimal(38,18)": "DECIMAL(38,18)",
+    "boolean": "BOOLEAN",
     "bigint": "BIGINT",
     "int": "INTEGER",
     "double": "DOUBLE",

@@ -94,7 +94,7 @@ def test_lots_keep_all_decimals(spark, rows_per_block):
     """Two lots at 10 and 20 a unit; the sale takes the first whole and part of the second."""
     book = ledger(spark, [("received", "3.000000000000000001", "30", "0"), ("received", "1.000000000000000003", "20", "0"),
                           ("sent", "3.500000000000000002", "40", "30")])
-    left = lots.open_lots(book, rows_per_block).collect()
+    left = lots.open_lots(book).collect()
     assert [r.quantity for r in left] == [Decimal("0.500000000000000002")]
     sold = sorted(lots.lot_disposals(book, rows_per_block).collect(), key=lambda r: r.date_acquired)
     assert [r.quantity for r in sold] == [Decimal("3.000000000000000001"), Decimal("0.500000000000000001")]

@@ -8,16 +8,19 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from coinfold.jobs import performance as performance_jobs
 from coinfold.operators import ingest, performance
+from coinfold.plans import restatement
 from coinfold.plans.statements import close_months, statement_table
 from coinfold.schemas import LEDGER, PRICE_HISTORY, TABLE_SCHEMAS
 from coinfold.sinks.store import TableStore
-from coinfold.sources.tables import read_ledger, read_price_history
+from coinfold.sources.tables import read_ledger, read_price_history, read_table
 from coinfold.streaming import streams
 
 DAY = dt.date(2024, 3, 1)
@@ -139,3 +142,47 @@ def test_two_streams_keep_the_portfolio_valued(spark):
     names = [s.getPath().getName() for s in state.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(state)]
     # Snapshots of the disk-backed state store are archives.
     assert any(name.endswith((".zip", ".changelog")) for name in names)
+
+
+def test_money_weighted_return_by_hand(spark):
+    end = dt.datetime(2024, 12, 31, 12)
+    year = dt.timedelta(days=365)
+    ledger = spark.createDataFrame(
+        [trade(end - year, ("a", 1, 100)), trade(end - 2 * year, ("b", 1, 100)), trade(end - year, sent=("b", 1, 40), realized=10), trade(end, ("b", 1, 7)),
+         trade(end - year / 3, ("gift", 1, None)), trade(end + year, ("a", 1, 5)), trade(end - year / 7, ("other", 1, 5))], LEDGER)
+    portfolio = spark.createDataFrame([("a", 110.0), ("b", 78.0), ("gift", 5.0)], "coin string, value double")
+    got = {r.coin: r for r in performance.money_weighted_return(portfolio, ledger, end).collect()}
+    assert {c: (r.flows, float(r.net_flow), r.value) for c, r in got.items()} == {
+        "a": (1, -100, 110), "b": (3, -57, 78), "gift": (1, 0, 5), None: (5, -157, 193)}
+    assert got["a"].rate == pytest.approx(0.1, abs=1e-12) and got["gift"].rate is None
+    # 100 g^2 - 50 g - 71 = 0 for b; all together 100 g^2 + 50 g - 186 = 0.
+    assert got["b"].rate == pytest.approx((50 + (2500 + 4 * 7100) ** 0.5) / 200 - 1, abs=1e-12)
+    assert got[None].rate == pytest.approx((-50 + (2500 + 4 * 18600) ** 0.5) / 200 - 1, abs=1e-12)
+
+
+def test_rates_equal_the_plain_sum_of_single_flows(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    rows = {r.coin: r for r in performance_jobs.money_weighted_return(spark, base).collect()}
+    end, flows = dt.datetime(2025, 1, 1, 12), defaultdict(list)
+    for r in read_ledger(spark, base).where(F.col("date") <= F.lit(str(end)).cast("timestamp_ntz")).collect():
+        years = (end - r.date).total_seconds() / 86400 / 365
+        if r.received_currency in rows:
+            flows[r.received_currency].append((years, -float(r.received_cost_basis or 0)))
+        if r.sent_currency in rows:
+            flows[r.sent_currency].append((years, float((r.sent_cost_basis or 0) + (r.realized_return or 0))))
+    flows[None] = [f for coin in rows if coin is not None for f in flows[coin]]
+    assert sum(r.rate is not None for r in rows.values()) > len(rows) / 2
+    for coin, r in rows.items():
+        assert r.flows == len(flows[coin])
+        if r.rate is not None:
+            terms = [amount * (1 + r.rate) ** years for years, amount in flows[coin]] + [r.value]
+            assert abs(sum(terms)) <= 1e-7 * sum(map(abs, terms))
+
+
+def test_a_second_restatement_finds_nothing(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    store = TableStore(spark, tempfile.mkdtemp(prefix="coinfold-store-"), seed_dir=base)
+    run = lambda: restatement.restate(store, read_ledger(spark, base), read_table(spark, base, "chart_responses"), dt.datetime(2025, 1, 1, 12), 90, dt.date(2025, 1, 1))
+    first = run().agg(F.sum("added"), F.sum("repriced")).first()
+    assert sum(first) > 0
+    assert run().where("added + dropped + repriced > 0 OR old_value <> new_value").count() == 0

@@ -95,7 +95,7 @@ def _made_up_ledger(spark):
     ]
     for minute, rc, rq, sc, sq in plan:
         rows.append(
-            (t + dt.timedelta(minutes=minute), "x", None if rq is None else Decimal(rq), rc, Decimal("10") if rc else None,
+            (t + dt.timedelta(minutes=25 * minute), "x", None if rq is None else Decimal(rq), rc, Decimal("10") if rc else None,
              None if sq is None else Decimal(sq), sc, Decimal("7") if sc else None, None, None, None, Decimal("1") if sc else None, None)
         )
     return spark.createDataFrame(rows, LEDGER)
@@ -109,17 +109,23 @@ def test_lot_matching_equals_a_queue(spark, rows_per_block):
     assert sorted((r.currency, r.quantity, r.date_acquired, r.date_sold) for r in got) == sorted(
         (c, Decimal(q).quantize(Decimal("1e-18")), a, s) for c, q, a, s in want_matches
     )
-    open_rows = lots.open_lots(ledger, rows_per_block).collect()
+    open_rows = lots.open_lots(ledger).collect()
     assert {(r.currency, r.date): r.quantity for r in open_rows} == {
         k: Decimal(v).quantize(Decimal("1e-18")) for k, v in want_open.items()
     }
 
 
+def test_only_the_oversold_part_is_unmatched(spark):
+    (row,) = lots.unmatched_sales(_made_up_ledger(spark)).collect()
+    assert (row.currency, row.date_sold, *map(float, row[2:5])) == ("A", dt.datetime(2024, 1, 1, 0, 50), 9, 6, 3)
+    assert row.proceeds == pytest.approx(8 / 3)
+
+
 def test_matched_plus_open_equals_received(spark, data_root):
     ledger = read_ledger(spark, f"{data_root}/odd")
     disposals = lots.lot_disposals(ledger, rows_per_block=400)
     matched = disposals.groupBy("currency", F.col("date_acquired").alias("date")).agg(F.sum("quantity").alias("m"))
-    remaining = lots.open_lots(ledger, rows_per_block=400).select("currency", "date", F.col("quantity").alias("o"))
+    remaining = lots.open_lots(ledger).select("currency", "date", F.col("quantity").alias("o"))
     received = ledger.where((F.col("received_quantity") > 0) & F.col("received_currency").isNotNull()).select(
         F.col("received_currency").alias("currency"), "date", F.col("received_quantity").alias("q")
     )
