@@ -20,44 +20,90 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coinfold.llm.common import read_corpus, stored, text_bytes
+from coinfold.llm.common import read_corpus, stored
 
 CAPACITY = 4096
 END_ID = 1
+END = np.array([END_ID], "<u4").tobytes()
 CACHED_WORDS = 400_000
+TEXTS_AT_ONCE = 2_000
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+# A control character that is a token of its own, to tell words apart that are encoded together.
+MARK = "\x01"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 class WordTokenizer:
     """Token ids of whole texts for a tokenizer that never joins words across white space.
 
-    Each distinct word is encoded once and remembered; when ``CACHED_WORDS``
-    are held the memory starts afresh.
+    Each distinct word is encoded once and remembered. New words of many texts
+    are encoded in one call, as calls cost more than words, and without the
+    punctuation at their end, as most of them are known then. Of more than
+    ``CACHED_WORDS`` words those not met lately are forgotten.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
-
-    def ids(self, text: bytes) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
+        self.tokenizer, self.known, self.older = Tokenizer.from_str(definition), {}, {}
+        self.mark = self._encoded(MARK)
+
+    def _encoded(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode(self, words: list[bytes]) -> None:
+        """Remember the ids of ``words``."""
+        apart = [w for w in words if MARK.encode() in w]
+        self.known.update((w, self._encoded(w.decode("utf-8", "replace")).tobytes()) for w in apart)
+        words = [w for w in words if MARK.encode() not in w] if apart else words
+        if words:
+            ids = self._encoded(f" {MARK} ".join([*(w.decode("utf-8", "replace") for w in words), ""]))
+            ends, data = (np.flatnonzero(ids == self.mark[0]) * 4).tolist(), ids.tobytes()
+            self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *(end + 4 for end in ends)], ends, strict=False))
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self.known) > CACHED_WORDS // 2:
+            self.known, self.older = {}, self.known
+        missing = words.difference(self.known)
+        met = missing.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in met)
+        cut, parts = [], set()
+        for word in missing - met:
+            stem = word if b"<|" in word else word.rstrip(PUNCTUATION)
+            # After a letter or digit, punctuation always begins a token of its own.
+            if stem and len(stem) < len(word) and stem.decode("utf-8", "replace").lower()[-1].isalnum():
+                cut.append((word, stem, word[len(stem) :]))
+                parts.update(cut[-1][1:])
+            else:
+                parts.add(word)
+        self._encode(list(parts.difference(self.known)))
+        self.known.update((word, self.known[stem] + self.known[tail]) for word, stem, tail in cut)
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and where each text's begin, with the end of the last."""
         # The tokenizer lowers case itself; doing it first makes fewer words, but would turn text into special tokens.
-        words = text.split() if b"<|" in text else text.lower().split()
-        missing = list({w for w in words if w not in self.known})
-        if missing:
-            if len(self.known) + len(missing) > CACHED_WORDS:
-                self.known = {}
-                missing = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, encoded))
-        return b"".join(map(self.known.__getitem__, words))
+        texts = pc.fill_null(texts, "")
+        lowered = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        lists = pc.ascii_split_whitespace(lowered.cast(pa.large_string()))
+        words = lists.flatten().dictionary_encode()
+        # White space at either end of a text leaves an empty word there, which has no ids.
+        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
+        self._learn({w for w in distinct if w})
+        found = [self.known[w] if w else b"" for w in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        place, begins = words.indices.to_numpy(), np.cumsum(sizes) - sizes
+        sizes, begins = sizes[place], begins[place]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
 
 
 @lru_cache(maxsize=1)
@@ -71,13 +117,15 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value)
-        for batch in batches:
+        for batch in (b.slice(start, TEXTS_AT_ONCE) for b in batches for start in range(0, b.num_rows, TEXTS_AT_ONCE)):
             owner, piece, length, crc = [], [], [], []
-            for row, text in enumerate(text_bytes(batch.column(1))):
-                ids = tokenizer.ids(text) + np.array([END_ID], "<u4").tobytes()
-                for i, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    owner.append(row), piece.append(i), length.append(len(part) // 4), crc.append(zlib.crc32(part))
+            ids, ends = tokenizer.ids(batch.column(1))
+            for row, (begin, end) in enumerate(pairwise(ends.tolist())):
+                # The end id follows the last one, in a piece of its own where the others fill whole pieces.
+                for i, at in enumerate(range(begin, end + 1, capacity)):
+                    part, last = ids[at : min(at + capacity, end)], at + capacity > end
+                    so_far = zlib.crc32(part)
+                    owner.append(row), piece.append(i), length.append(len(part) + last), crc.append(zlib.crc32(END, so_far) if last else so_far)
             pieces = np.array(piece, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(pieces.astype(np.int32)),

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -356,3 +357,12 @@ def test_empty_tables(spark):
         decontamination.with_leaks(none, none.withColumnRenamed("doc_id", "item_id")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_ids_of_odd_words_equal_the_tokenizers():
+    definition = open(f"{os.environ['TOKENIZER_DIR']}/{packing.TOKENIZER_FILE}").read()
+    rng, whole = random.Random(1), Tokenizer.from_str(definition)
+    texts = ["", " ", "don't x's '' ..a a.b.c a$$$ é, É! €, a€, ½. ² 33,3% <|endoftext|>. A<|STARTOFTEXT|>. \x01 a\x01b ß' İ. ΟΔΟΣ, x\xa0y. é. ́, 数据。 😀!",
+             *("".join(rng.choice("aB1é.,'$ s t\x01\x02½😀") for _ in range(60)) for _ in range(300))]
+    ids, ends = packing.WordTokenizer(definition).ids(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
