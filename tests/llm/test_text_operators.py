@@ -271,13 +271,62 @@ def test_word_baseline_and_byte_chances(spark, odd_texts):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in tokens))
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
         assert r.score <= 0
-    shallow = language_model.shallow_contexts(frame)
-    seen = language_model.distinct_keys([language_model.coded_text((t or "").encode()) for t in odd_texts])
-    for before in (b"w12 w", b"\xc3", b"\xff\xfe never seen"):
-        asked = np.sort([language_model.context_keys([before + bytes([b])])[-1] for b in range(256)])
-        keys, counts = language_model.merged_counts([seen, (asked, np.zeros(256, np.int64))])
-        chances = language_model.weighted_chances(keys, counts, shallow)
-        assert chances[np.searchsorted(keys, asked)].sum() == pytest.approx(1, abs=1e-6)
+
+
+class PlainTree:
+    """Context-tree weighting of one binary choice at a time, straight from its definition."""
+
+    def __init__(self, words: list[tuple[bytes, int]]) -> None:
+        self.seen = defaultdict(lambda: [0, 0])
+        self.longer = defaultdict(set)
+        for word, n in words:
+            for context, byte in self.steps(word):
+                for bit in range(8) if n else ():
+                    for length in range(len(context) + 1):
+                        node = context[len(context) - length :], (1 << bit) + (byte >> (8 - bit))
+                        self.seen[node][byte >> (7 - bit) & 1] += n
+                        if length < len(context):
+                            self.longer[node].add((context[len(context) - length - 1 :], node[1]))
+
+    @staticmethod
+    def steps(word: bytes) -> list[tuple[bytes, int]]:
+        coded = b" " + word + (b" " if word else b"\n")
+        return [(coded[:i], coded[i]) for i in range(1, len(coded))]
+
+    def weight(self, node) -> tuple[float, float]:
+        """Logarithms of the own and of the weighted probability."""
+        a, b = self.seen[node]
+        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        if not self.longer.get(node):
+            return own, own
+        return own, np.logaddexp(own, sum(self.weight(n)[1] for n in self.longer[node])) - math.log(2)
+
+    def chance(self, context: bytes, choice: int, way: int, length: int = 0) -> float | None:
+        node = context[len(context) - length :], choice
+        if sum(self.seen.get(node, (0, 0))) == 0:
+            return None
+        estimate = (self.seen[node][way] + 0.5) / (sum(self.seen[node]) + 1)
+        deeper = self.chance(context, choice, way, length + 1) if length < len(context) else None
+        if deeper is None:
+            return estimate
+        own, weighted = self.weight(node)
+        share = math.exp(own - math.log(2) - weighted)
+        return share * estimate + (1 - share) * deeper
+
+    def score(self, word: bytes) -> float:
+        return sum(math.log10(self.chance(context, (1 << bit) + (byte >> (8 - bit)), byte >> (7 - bit) & 1) or 0.5)
+                   for context, byte in self.steps(word) for bit in range(8))
+
+
+def test_word_chances_equal_a_plain_context_tree(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_ROWS", 50)
+    rng = random.Random(8)
+    words = {bytes(rng.choice(b"abc\x01\xc3") for _ in range(rng.randrange(1, 9))): rng.choice([0, 1, 1, 2, 9, 5000]) for _ in range(150)} | {b"": 30}
+    plain = PlainTree(list(words.items()))
+    got = language_model.word_chances(spark.createDataFrame(list(words.items()), "word binary, n long")).collect()
+    assert {bytes(r.word): r.n for r in got} == words
+    for r in got:
+        assert r.chance == pytest.approx(plain.score(bytes(r.word)), abs=1e-9)
 
 
 def test_byte_model_tells_long_contexts_and_other_scripts_apart(spark):
