@@ -9,6 +9,8 @@ article belongs to the text too.
 
 Names and forms that usually mark furniture also wrap whole pages, so an element
 is judged once the page is read: one that holds the page's article is none.
+Teasers and reader comments are often articles too; what is named as such, or
+stands in furniture beside a longer text, is not the page's article.
 """
 
 from __future__ import annotations
@@ -40,15 +42,21 @@ SILENT_TAGS = {"canvas", "datalist", "head", "iframe", "noscript", "object", "sc
 FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "header", "menu", "nav"}
 FURNITURE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar", "navigation", "search"}
 COMMENT_WORDS = {"comment", "comments", "discussion", "disqus", "replies"}
+# Words that mark rows of buttons, unless there are whole sentences inside the article.
+BUTTON_WORDS = {"share", "sharing", "social"}
 # Words that mark furniture unless most text of the article, or of a page without one, is inside; forms are treated alike.
 WRAPPER_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies",
                  "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-                 "notices", "pagination", "pager", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor",
-                 "sponsored", "subscribe", "toolbar", "widget"}
+                 "notices", "pagination", "pager", "popup", "promo", "related", "sidebar", "sponsor", "sponsored",
+                 "subscribe", "toolbar", "widget"}
 OUTSIDE_PARAGRAPHS = SILENT_TAGS | FURNITURE_TAGS | {"form"}
-NO_FURNITURE, PERHAPS, FURNITURE = range(3)
+NO_FURNITURE, BUTTONS, PERHAPS, FURNITURE, COMMENTS = range(5)
+# Shortest text without links that counts as a sentence and not as a label.
+SENTENCE = 40
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 FADE = 0.9
+# Tasks that the pages of one host are spread over.
+DEALS = 64
 
 
 @dataclass
@@ -104,7 +112,8 @@ class PageReader(HTMLParser):
         if tag in VOID:
             if tag == "hr":
                 self.flush()
-            self.text.append(" ")
+            elif tag == "br":
+                self.text.append(" ")
             return
         if tag in BLOCKS or tag in OUTSIDE_PARAGRAPHS:
             for depth in range(len(self.open) - 1, -1, -1):
@@ -122,9 +131,10 @@ class PageReader(HTMLParser):
         if tag == "form" or given.get("role") == "form":
             furniture = max(furniture, PERHAPS)
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
-        if tag not in ("html", "body", "article", "main") and names != " ":
+        if tag not in ("html", "body", "main") and names != " ":
             words = {w.lower() for w in WORD.findall(names)}
-            furniture = max(furniture, FURNITURE if words & COMMENT_WORDS else PERHAPS if words & WRAPPER_WORDS else NO_FURNITURE)
+            marks = ((COMMENTS, COMMENT_WORDS), (PERHAPS, WRAPPER_WORDS), (BUTTONS, BUTTON_WORDS))
+            furniture = max(furniture, next((mark for mark, known in marks if words & known), NO_FURNITURE))
         if silent or furniture:
             self.flush()
         node = self.innermost()
@@ -155,27 +165,46 @@ class PageReader(HTMLParser):
             self.text.append(data)
             self.linked += len(data) if self.links else 0
 
+    def article(self, whole: list[int]) -> int:
+        """The page's longest article or main element, or 0 if all of them are teasers or comments; ``whole`` are text lengths."""
+        marked, comments = [NO_FURNITURE] * len(self.nodes), [0] * len(self.nodes)
+        for n, node in enumerate(self.nodes):
+            marked[n] = max(marked[node.parent], node.furniture)
+            comments[n] = comments[node.parent] + (node.furniture == COMMENTS)
+        plain = [0] * (COMMENTS + 1)
+        for text, n, linked in self.blocks:
+            plain[marked[n]] += max(0, len(text) - linked)
+        articles = [n for n, node in enumerate(self.nodes) if node.tag in ("article", "main")]
+        for n in sorted(articles, key=lambda n: (comments[n], -whole[n], n)):
+            # Text outside of furniture, or for comments outside of what surely is furniture, is likelier the page's own.
+            rival = sum(plain[:FURNITURE]) if comments[n] else plain[NO_FURNITURE]
+            if marked[n] == NO_FURNITURE or (rival == 0 if comments[n] else whole[n] > rival):
+                return n
+        return 0
 
     def judge(self) -> None:
         """Tell furniture from wrappers, drop the blocks in furniture and score the containers."""
         nodes, inner = self.nodes, range(len(self.nodes) - 1, 0, -1)
         size = [0] * len(nodes)
-        for text, node, _ in self.blocks:
+        sentences = [False] * len(nodes)
+        for text, node, linked in self.blocks:
             size[node] += len(text)
+            sentences[node] |= len(text) - linked >= SENTENCE
         whole = size.copy()
         for n in inner:
             whole[nodes[n].parent] += whole[n]
+            sentences[nodes[n].parent] |= sentences[n]
             # What surely is furniture does not count as text of the page.
-            size[nodes[n].parent] += 0 if nodes[n].furniture == FURNITURE else size[n]
-        articles = [n for n, node in enumerate(nodes) if node.tag in ("article", "main")]
-        around = article = max(articles, key=lambda n: (whole[n], -n), default=0)
+            size[nodes[n].parent] += 0 if nodes[n].furniture >= FURNITURE else size[n]
+        around = article = self.article(whole)
         while around:
             nodes[around].furniture = NO_FURNITURE
             around = nodes[around].parent
         inside = [False] * len(nodes)
         for n, node in enumerate(nodes):
             inside[n] = n == article or inside[node.parent]
-            wrapper = node.furniture == PERHAPS and inside[n] and 2 * size[n] > size[article]
+            wrapper = inside[n] and (node.furniture in (BUTTONS, PERHAPS) and 2 * size[n] > size[article]
+                                     or node.furniture == BUTTONS and article > 0 and sentences[n])
             node.hidden = nodes[node.parent].hidden or node.furniture != NO_FURNITURE and not wrapper
         for text, n, linked in self.blocks:
             if nodes[n].hidden:
@@ -282,7 +311,10 @@ def with_main_text(pages: DataFrame) -> DataFrame:
                 ["page_id", "url", "text", "n_chars"])
 
     schema = known.select("page_id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema
-    return known.join(host_paths(known), "host", "left").select("page_id", "url", "html", "path").mapInArrow(extracted, schema)
+    # Each deal of a host's pages meets its own copy of the path, so that no task grows with one host.
+    dealt = known.withColumn("deal", F.monotonically_increasing_id() % DEALS)
+    paths = host_paths(known).withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(DEALS - 1).cast("long"))))
+    return dealt.join(paths, ["host", "deal"], "left").select("page_id", "url", "html", "path").mapInArrow(extracted, schema)
 
 
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:

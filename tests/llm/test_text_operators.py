@@ -369,6 +369,37 @@ def test_headline_and_lead_beside_a_long_body_are_kept(outer):
     assert main_text.text_at(main_text.read_page(page), None) == "Headline\n\nA short lead.\n\n" + LONG.strip()
 
 
+@pytest.mark.parametrize("post", ["article", "div"])
+@pytest.mark.parametrize("beside", [
+    "<section id='comments'><article class='comment'><p>{0}{0}</article></section>",
+    "<section id='comments'><article><p>{0}{0}</article></section>",
+    "<article class='reader-comment'><p>{0}{0}</article>",
+    "<div class='related'><article><h3>Another post</h3><p>Its teaser.</article></div>",
+])
+def test_comments_and_teasers_marked_as_articles_stay_out(post, beside):
+    page = f"<body><nav>Home</nav><{post}><p>{LONG}</{post}>{beside.format(LONG)}<footer>end</footer></body>"
+    assert main_text.text_at(main_text.read_page(page), None) == LONG.strip()
+
+
+def test_words_and_sentences_of_the_article_stay_whole():
+    page = (f"<body><article class='has-comments'><p>super<wbr>cali<img src=x>fragil<br>istic</p><p>{LONG}</p>"
+            "<div class='share-price'><p>The company's price per share rose by a tenth that day.</p></div>"
+            "<div class='share'>Share this <a href=/s>now</a></div></article></body>")
+    assert main_text.text_at(main_text.read_page(page), None) == (
+        "supercalifragil istic\n\n" + LONG.strip() + "\n\nThe company's price per share rose by a tenth that day.")
+
+
+def test_only_the_vote_tells_a_short_post_from_a_long_list(spark):
+    post = "<div class='story'><p>%s</div>"
+    long_list = f"<div class='archive'><p>{LONG}</div>"
+    rows = [(i, "http://a.example/", "<body>" + post % (LONG * 2) + "<div class='archive'><p>Few words.</div></body>") for i in range(5)]
+    rows += [(9, "http://a.example/9", "<body>" + post % "A short note." + "<ul><li><a href=/>All posts by date</a></ul>" + long_list + "</body>")]
+    got = {r.page_id: r.text for r in main_text.with_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert "A short note." in got[9]
+    assert "A short note." not in main_text.text_at(main_text.read_page(rows[-1][2]), None)
+
+
 def test_deeply_nested_blocks_stay_in_the_article():
     page = f"<body><article><p>{LONG}</p>{'<blockquote>' * 3000}deep{'</blockquote>' * 3000}<p>last</p></article><div>other</div></body>"
     assert main_text.text_at(main_text.read_page(page), None) == LONG.strip() + "\n\ndeep\n\nlast"
