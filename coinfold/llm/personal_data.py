@@ -26,11 +26,20 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-SECRET = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9]*+[A-Za-z_])[A-Za-z0-9_]{12,}+(?![A-Za-z0-9_])"
+# Words that announce a credential.
+CUE_WORDS = "password|passwd|pwd|secret|token|api.?key|access.?key|credential|auth"
+# After "cue word =" or "cue word:" everything up to white space or a quote may be a credential. The tests before it are in
+# order of their cost, and look at most 64 characters ahead, so that long runs stay cheap.
+ASSIGNED = (r"(?<=[=:\s\"'])(?<=[=:]\s{0,2}[\"']?)(?<=(?i:" + CUE_WORDS + r")s?[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
+            r"(?=[^\s\"']{0,64}?[0-9])(?=[^\s\"']{0,64}?[A-Za-z])[^\s\"']{8,}(?<![.,;:!?)\]}>])")
+# Elsewhere it begins with a long run of letters and digits, and may go on in further parts.
+STANDING = (r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9]*+[A-Za-z_])[A-Za-z0-9_]{12,}+"
+            r"[A-Za-z0-9_.+/=-]*(?<=[A-Za-z0-9_=])")
+SECRET = f"{ASSIGNED}|{STANDING}"
 KINDS = ["email", "ip", "card", "phone"]
 
 CONTEXT_CHARS = 24
-CUES = r"(?i)(password|passwd|pwd|secret|token|api.?key|access.?key|credential|auth)"
+CUES = f"(?i)({CUE_WORDS})"
 # Openings of keys that well-known services issue.
 KEY_PREFIXES = r"^(AKIA|ASIA|AIza|ghp_|gho_|glpat|sk_live|sk_test|pk_live|xox[abps]|SG_|eyJ)"
 

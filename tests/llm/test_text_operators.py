@@ -208,6 +208,23 @@ def test_long_credentials_are_found_and_masked(spark):
     assert [r[0] for r in masked] == ["token = [SECRET] end"] * 3
 
 
+def test_credentials_with_punctuation_are_masked_whole(spark, data_root):
+    # Made-up credentials.
+    texts = {"password: Tr0ub4dor&3": "password: [SECRET]", "aws_secret_access_key = wJalr/K7MD+NG/bPxRfi": "aws_secret_access_key = [SECRET]",
+             'send {"token":"eyJhbGci0iJI.eyJzdWIi0iIx.Sf1KxwRJ-SMe_K"} now.': 'send {"token":"[SECRET]"} now.',
+             "The password: it was lost in 1920. Token: a coin.": None, "see section: part2 of http://a.example/2020/05": None}
+    weights = personal_data.train(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"))
+    found = personal_data.with_spans(spark.createDataFrame(list(enumerate(texts)), DOCS), weights)
+    masked = dict(map(tuple, found.select("text", personal_data.masked_text(F.col("text"), F.col("spans"))).collect()))
+    assert masked == {text: wanted or text for text, wanted in texts.items()}
+
+
+def test_long_runs_of_assignments_stay_cheap(spark):
+    runs = ["token=" * 50_000, "=" * 300_000, "token=" + "." * 300_000, "a1" * 150_000 + "-" * 100_000]
+    found = personal_data.with_spans(spark.createDataFrame(list(enumerate(runs)), DOCS), [2.0] * 5 + [-3.0])
+    assert found.count() == len(runs) and found.selectExpr("sum(size(spans))").first()[0] is not None
+
+
 def test_votes_reveal_reliable_labelers():
     chance = personal_data.reliabilities([((1, 1, 1), 90), ((1, 1, 0), 10), ((0, 0, 1), 60), ((0, 0, 0), 240)])
     assert min(chance[:2]) > 0.9 and max(chance[2:]) < 0.1
