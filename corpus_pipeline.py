@@ -27,10 +27,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay."""
+    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay.
+
+    A repeated row stays once; different texts that share an id all stay.
+    """
     groups = fingerprints.near_duplicates(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
     return named.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
