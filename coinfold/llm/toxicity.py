@@ -20,7 +20,6 @@ from coinfold.llm.common import read_corpus, text_bytes, with_text_columns
 from coinfold.llm.labelled import training_sample
 
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 2_000
 GRADES = 3
 EDGES = b".,;:!?'\"()[]{}<>*#$%&|-_"
 
@@ -45,8 +44,11 @@ class SeverityModel:
         return 1 / (1 + np.exp(-np.clip(total[:, None] - self.thresholds[None, :], -30, 30)))
 
 
-def telling_terms(sample: DataFrame, limit: int = MAX_TERMS, least_z: float = 5.0) -> list[bytes]:
-    """Terms far more frequent in the toxic documents of ``sample (text, toxic)`` than in the others."""
+def telling_terms(sample: DataFrame, least_z: float = 5.0) -> list[bytes]:
+    """Terms far more frequent in the toxic documents of ``sample (text, toxic)`` than in the others.
+
+    The size of the sample bounds their number; a term in fewer than three toxic documents tells nothing yet.
+    """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +68,7 @@ def telling_terms(sample: DataFrame, limit: int = MAX_TERMS, least_z: float = 5.
         .agg(F.count_if("toxic").alias("inside"), F.count_if(~F.col("toxic")).alias("outside"))
         .where("inside >= 3 AND length(term) > 0")
         .withColumn("z", apart / F.sqrt(both * (1 - both) * (1 / a + 1 / max(b, 1))))
-        .where(F.col("z") >= least_z).orderBy(F.desc("z"), "term").limit(limit).select("term").collect()
+        .where(F.col("z") >= least_z).orderBy(F.desc("z"), "term").select("term").collect()
     )
     return [bytes(w) for w, in rows]
 
@@ -134,7 +136,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
 
 
 def with_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """``(doc_id, severity, toxic_chance)`` per row of ``docs``; NULL and empty texts hold no terms."""
+    """``(doc_id, severity, toxic_chance)`` per row of ``docs``, repeated rows included.
+
+    NULL and empty texts hold no terms. Other columns are ignored.
+    """
     def scored(texts: list[bytes]) -> list[pa.Array]:
         reach = model.reach(texts).reshape(len(texts), -1)
         return [pa.array(reach.sum(axis=1)), pa.array(reach[:, 0])]

@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -78,6 +79,15 @@ def test_fingerprint_groups_equal_brute_force(spark, odd_texts):
     assert {r.fingerprint for r in rows if r.doc_id in (5, 6, 7)} == {"0" * 16}
 
 
+def test_fingerprints_follow_the_majority_of_shingle_hashes(odd_texts):
+    for text in [*odd_texts, "a b c d a b c d a b c d", "ÄB\u00a0c\x0bD  e\x1cf", "One two", "x " * 500]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert fingerprints.fingerprint((text or "").encode()) == want
+
+
 @pytest.mark.parametrize("count", [33, 700, 2500])
 def test_hierarchical_index_links_all(count):
     rng = np.random.default_rng(count)
@@ -441,6 +451,12 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_root, scale):
     assert corpus_pipeline.run(spark, base).count() > 0
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    rows = [(1, LONG), (1, "Something else entirely, on other matters."), (1, LONG), (2, LONG), (None, "no id")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({rows[0], rows[1], rows[4]}, key=str)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
