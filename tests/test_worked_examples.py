@@ -9,7 +9,9 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from coinfold.operators import ingest, pricing, resolution
+from pyspark.sql import functions as F
+
+from coinfold.operators import ingest, lots, pricing, resolution
 from coinfold.plans import valuation
 from coinfold.schemas import CHART_RESPONSES, LEDGER, PAGED_RESPONSES
 
@@ -214,3 +216,28 @@ def test_date_spine_keeps_time_of_day(spark):
     rows = date_spine(spark, dt.datetime(2024, 3, 4, 12), 4).collect()
     assert [r.cutoff for r in rows] == [dt.datetime(2024, 3, d, 12) for d in (1, 2, 3, 4)]
     assert date_spine(spark, dt.datetime(2024, 3, 4, 12), 0).count() == 0
+
+
+def test_gains_losses_and_summary_of_one_coin(spark):
+    # Three of four units are sold for 360: two held for over a year (bought at 50 each), one for three months (at 200).
+    ledger = _ledger(spark, [
+        ("2022-01-10 10:00:00", "2", "ETH", "100", None, None, None),
+        ("2023-03-01 10:00:00", "2", "ETH", "400", None, None, None),
+        ("2023-06-01 10:00:00", None, None, None, "3", "ETH", "300"),
+    ]).withColumn("realized_return", F.expr("CASE WHEN sent_currency = 'ETH' THEN CAST(60 AS DECIMAL(38,18)) END"))
+    live = spark.createDataFrame([("eth", 150.0)], "symbol string, price double")
+
+    gains = lots.realized_gains_by_year(lots.lot_disposals(ledger)).orderBy("term").collect()
+    assert [tuple(r) for r in gains] == [(2023, "long", 1, 240.0, 100.0, 140.0), (2023, "short", 1, 120.0, 200.0, -80.0)]
+
+    left = lots.open_lots(ledger)
+    loss = lots.loss_harvesting(left, live, dt.datetime(2023, 7, 1)).select("quantity_sold", "date_acquired", "proceeds", "cost_basis", "loss")
+    assert [tuple(r) for r in loss.collect()] == [(D(1), dt.datetime(2023, 3, 1, 10), 150.0, 200.0, 50.0)]
+    terms = [lots.unrealized_by_term(left, live, dt.datetime(year, 7, 1)).first().term for year in (2023, 2024)]
+    assert terms == ["short", "long"]
+
+    summary = lots.coin_summary(ledger, live).where("coin = 'ETH'").first().asDict()
+    assert summary == {
+        "coin": "ETH", "quantity_bought": D(4), "quantity_sold": D(3), "current_quantity": D(1), "cost_basis_bought": D(500),
+        "cost_basis_sold": D(300), "current_cost_basis": D(200), "realized_return": D(60), "price": 150.0, "value": 150.0,
+        "unrealized_return": -50.0}
