@@ -12,6 +12,10 @@ words to a shallow depth, then by a blind trie for each group that still has a
 common prefix. Two windows around an anchor are equal when the common prefixes
 in both orders reach their ends.
 
+A common passage can give one anchor any number of surroundings. Such an
+anchor is lengthened until few share it: its windows are parted by how far they
+begin before it, and every part is known by all bytes its windows have in common.
+
 Which anchors repeat is kept in bit maps of fixed size. A wrongly set bit sends
 a run that the exact comparison then refuses.
 """
@@ -32,6 +36,7 @@ from coinfold.llm.common import batches_of, read_corpus, stored, text_bytes
 LENGTH = 200
 ANCHOR = 24
 SHALLOW = 16
+CROWD = 1000
 SEGMENT = 1 << 22
 MAP_BITS = 1 << 27
 MAP_SLICE = 1 << 20
@@ -145,6 +150,37 @@ def candidate_runs(docs: DataFrame) -> DataFrame:
         found, "owner long, size long, start long, key long, digest long, left int, right int, surroundings binary")
 
 
+def with_longer_anchors(runs: DataFrame) -> DataFrame:
+    """``runs`` with each anchor of over ``CROWD`` different surroundings replaced by longer ones.
+
+    A run becomes one shorter run for every ``width`` places where its windows
+    can begin before the anchor. The last width is one window, whose
+    surroundings are all equal, so no anchor stays crowded.
+    """
+    done, reach = [], LENGTH - ANCHOR
+    for width in (64, 16, 4, 1):
+        mixed = runs.where("surroundings IS NOT NULL")
+        crowded = stored(
+            mixed.select("key", "digest").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > CROWD).select("key"), "crowded")
+        if crowded.isEmpty():
+            break
+        done.append(runs.join(crowded, "key", "left_anti").select(runs.columns))
+        low = F.col("part") * width
+        high = F.least(low + width - 1, F.lit(reach))
+        near, far = F.greatest("right", low), F.least("left", high)
+        common = F.substring("surroundings", F.col("left") - low + 1, low + ANCHOR + reach - high)
+        text = F.substring("surroundings", F.col("left") - far + 1, far - near + LENGTH)
+        parts = mixed.join(crowded, "key").withColumn("part", F.explode(F.sequence(
+            F.floor(F.col("right") / width).cast("int"), F.floor(F.col("left") / width).cast("int"))))
+        runs = stored(parts.select(
+            "owner", "size", (F.col("start") + F.col("left") - far).alias("start"), F.xxhash64("key", "part", common).alias("key"),
+            F.xxhash64(text).alias("digest"), far.alias("left"), near.alias("right"), text.alias("surroundings")), "runs")
+    for part in done:
+        runs = runs.unionByName(part)
+    return runs
+
+
 def blind_trie_order(numbers: list[int], width: int) -> tuple[list[int], list[int]]:
     """Order of strings of ``width`` bytes (as big-endian numbers), and each one's common prefix with the one before.
 
@@ -269,7 +305,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", text).alias("owner"), text.alias("text"))
-    runs = stored(candidate_runs(rows), "runs")
+    runs = with_longer_anchors(stored(candidate_runs(rows), "runs"))
     spans = (
         runs.drop("surroundings").join(repeated_windows(runs), ["key", "digest"])
         .groupBy("owner", "size").agg(F.collect_set(F.struct(

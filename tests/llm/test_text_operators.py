@@ -41,7 +41,9 @@ def odd_texts() -> list[str | None]:
             "ab" * 700, "é ü " * 90, words(rng, 20_000), *[base[i * 9 : i * 9 + 260] for i in range(40)]]
 
 
-def test_repeated_bytes_equal_brute_force(spark, odd_texts):
+@pytest.mark.parametrize("crowd", [1000, 3, 1])
+def test_repeated_bytes_equal_brute_force(spark, odd_texts, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
     texts = [(t or "").encode() for t in odd_texts]
     seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     want = {}
@@ -56,6 +58,19 @@ def test_repeated_bytes_equal_brute_force(spark, odd_texts):
     assert {r[0]: tuple(r[1:5]) for r in got} == want
 
 
+def test_no_anchor_of_a_common_passage_stays_crowded(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWD", 10)
+    rng = random.Random(8)
+    passage = words(rng, 60)
+    docs = spark.createDataFrame([(i, words(rng, 80) + passage + words(rng, 80)) for i in range(60)], "owner long, text string")
+    runs = repeated_text.candidate_runs(docs)
+    crowds = [
+        frame.where("surroundings IS NOT NULL").groupBy("key").agg(F.countDistinct("digest").alias("n")).agg(F.max("n")).first()[0]
+        for frame in (runs, repeated_text.with_longer_anchors(runs))
+    ]
+    assert crowds[0] == 60 and crowds[1] <= 10
+
+
 def test_blind_trie_sorts_like_bytes():
     rng = random.Random(2)
     strings = [bytes(rng.choice(b"ab") for _ in range(6)) for _ in range(80)]
