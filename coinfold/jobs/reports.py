@@ -154,11 +154,13 @@ WHERE symbol IN (SELECT symbol FROM user_coins WHERE symbol IS NOT NULL GROUP BY
 UNION ALL SELECT 'user_coins', concat_ws('|', symbol), 'too_long', 'symbol' FROM user_coins WHERE length(symbol) > 80
 UNION ALL SELECT 'user_coins', concat_ws('|', symbol), 'too_long', 'id' FROM user_coins WHERE length(id) > 80
 UNION ALL
-SELECT 'price_history', concat_ws('|', symbol, CAST(date AS VARCHAR)), 'null_key',
-       CASE WHEN symbol IS NULL THEN 'symbol' ELSE 'date' END
-FROM price_history WHERE symbol IS NULL OR date IS NULL
+SELECT 'price_history', concat_ws('|', symbol, CAST(date AS VARCHAR)), 'null_key', 'symbol'
+FROM price_history WHERE symbol IS NULL
 UNION ALL
-SELECT 'price_history', concat_ws('|', symbol, CAST(date AS VARCHAR)), 'duplicate_key', 'symbol|date'
+SELECT 'price_history', concat_ws('|', symbol, CAST(date AS VARCHAR)), 'null_key', 'date'
+FROM price_history WHERE date IS NULL
+UNION ALL
+SELECT 'price_history', concat_ws('|', symbol, CAST(date AS VARCHAR)), 'duplicate_key', 'symbol'
 FROM price_history WHERE (symbol, date) IN (
     SELECT (symbol, date) FROM price_history WHERE symbol IS NOT NULL AND date IS NOT NULL
     GROUP BY symbol, date HAVING count(*) > 1)

@@ -1,9 +1,10 @@
 """Key, NULL and length checks of stored tables, and the ledger quarantine.
 
-Parquet enforces no constraints, so they are checked as queries: NULL keys,
-keys that occur more than once (every occurrence is reported) and text over
-its declared length, counted in Unicode characters. Duplicates are found
-with an aggregate joined back on the key, which combines map-side.
+Parquet enforces no constraints, so they are checked as queries: NULL key
+columns, keys that occur more than once (every occurrence is reported) and
+text over its declared length, counted in Unicode characters. A row gives one
+result per broken rule and column. Duplicates are found with an aggregate
+joined back on the key, which combines map-side.
 
 Each rule is its own narrow query: a NULL-key check reads only the key
 columns and is mostly answered by Parquet statistics, a length check reads
@@ -45,12 +46,13 @@ def _violations(
     dup_keys = (
         df.where(~key_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*keys)
     )
-    first_null = F.coalesce(*[F.when(F.col(k).isNull(), F.lit(k)) for k in keys])
-    null_rows = df.where(key_null).select(*describe("null_key", first_null, F.lit(None).cast("string")))
-    dup_rows = df.join(dup_keys, list(keys), "left_semi").select(
-        *describe("duplicate_key", F.lit("|".join(keys)), _key_text(df, keys))
+    parts = [
+        df.where(F.col(k).isNull()).select(*describe("null_key", F.lit(k), F.lit(None).cast("string"))) for k in keys
+    ]
+    # A repeated key is reported under its first column.
+    parts.append(
+        df.join(dup_keys, list(keys), "left_semi").select(*describe("duplicate_key", F.lit(keys[0]), _key_text(df, keys)))
     )
-    parts = [null_rows, dup_rows]
     for column, limit in limits.items():
         parts.append(
             df.where(F.length(column) > limit).select(

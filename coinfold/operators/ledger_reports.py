@@ -64,15 +64,6 @@ def transaction_type_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity(ledger: DataFrame) -> DataFrame:
-    """Per calendar day: rows and the two cost-basis sums (NULLs skipped)."""
-    return ledger.groupBy(F.to_date("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("received_cost_basis").cast(AMOUNT).alias("received_cost_basis"),
-        F.sum("sent_cost_basis").cast(AMOUNT).alias("sent_cost_basis"),
-    )
-
-
 def approx_distinct_tickers_daily(ledger: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Per calendar day: exact row count and an estimate of distinct received or sent currencies.
 
