@@ -74,8 +74,8 @@ def _digests(text: bytes, first: np.ndarray, end: np.ndarray) -> list[int]:
     return [xxhash.xxh64_intdigest(text[a : b + LENGTH - 1]) for a, b in zip(first.tolist(), end.tolist())]
 
 
-def anchor_maps(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Bit maps of the anchors that occur more than once, and of those with different surroundings."""
+def anchor_maps(docs: DataFrame) -> np.ndarray:
+    """Bit maps of the anchors that repeat, of those with different surroundings, and of such with over ``CROWD`` places."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,9 +92,9 @@ def anchor_maps(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         if table is None:
             return
         keys = table["key"].to_numpy().view(np.uint64) % np.uint64(MAP_BITS)
-        mixed = table["mixed"].to_numpy()
+        chosen_by = (np.ones(len(keys), bool), table["mixed"].to_numpy(), table["busy"].to_numpy())
         slices, held = keys // np.uint64(MAP_SLICE), []
-        for kind, chosen in enumerate((np.ones(len(keys), bool), mixed)):
+        for kind, chosen in enumerate(chosen_by):
             for at in np.unique(slices[chosen]).tolist():
                 bits = np.unique(keys[chosen & (slices == at)] % np.uint64(MAP_SLICE)).astype("<u4")
                 held.append((kind, at, bits.tobytes()))
@@ -110,13 +110,14 @@ def anchor_maps(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     repeated = (
         docs.select("text").mapInArrow(listed, "key long, digest long").groupBy("key")
         .agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-        .where("n > 1").select("key", (F.col("low") != F.col("high")).alias("mixed"))
+        .where("n > 1").withColumn("mixed", F.col("low") != F.col("high"))
+        .select("key", "mixed", (F.col("mixed") & (F.col("n") > CROWD)).alias("busy"))
     )
     schema = "kind int, slice int, bits binary"
-    maps = np.zeros((2, MAP_BITS // 8), np.uint8)
+    maps = np.zeros((3, MAP_BITS // 8), np.uint8)
     for kind, at, bits in repeated.mapInArrow(mapped, schema).groupBy("kind", "slice").applyInArrow(merged, schema).collect():
         maps[kind, at * MAP_SLICE // 8 : (at + 1) * MAP_SLICE // 8] = np.frombuffer(bits, np.uint8)
-    return maps[0], maps[1]
+    return maps
 
 
 def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -127,10 +128,10 @@ def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def candidate_runs(docs: DataFrame) -> DataFrame:
     """Every run whose anchor may repeat: its document, start, anchor and digest, and its text if surroundings differ."""
     maps = docs.sparkSession.sparkContext.broadcast(anchor_maps(docs))
-    names = ["owner", "size", "start", "key", "digest", "left", "right", "surroundings"]
+    names = ["owner", "size", "start", "key", "digest", "left", "right", "surroundings", "busy"]
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, mixed = maps.value
+        repeated, mixed, busy = maps.value
         for batch in batches:
             rows = []
             for owner, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
@@ -139,15 +140,15 @@ def candidate_runs(docs: DataFrame) -> DataFrame:
                     if not chosen.any():
                         continue
                     first, end, anchor, key = (r[chosen] for r in runs)
-                    for a, b, p, k, d, m in zip(first.tolist(), end.tolist(), anchor.tolist(), key.tolist(),
-                                                _digests(text, first, end), _is_set(mixed, key).tolist()):
+                    for a, b, p, k, d, m, c in zip(first.tolist(), end.tolist(), anchor.tolist(), key.tolist(), _digests(text, first, end),
+                                                   _is_set(mixed, key).tolist(), _is_set(busy, key).tolist()):
                         rows.append((owner, len(text), a, k, d - (1 << 64) if d >> 63 else d, p - a, p - b + 1,
-                                     text[a : b + LENGTH - 1] if m else None))
-            kinds = [pa.int64()] * 5 + [pa.int32(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 8, kinds)], names)
+                                     text[a : b + LENGTH - 1] if m else None, c))
+            kinds = [pa.int64()] * 5 + [pa.int32(), pa.int32(), pa.binary(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 9, kinds)], names)
 
     return docs.select("owner", "text").mapInArrow(
-        found, "owner long, size long, start long, key long, digest long, left int, right int, surroundings binary")
+        found, "owner long, size long, start long, key long, digest long, left int, right int, surroundings binary, busy boolean")
 
 
 def with_longer_anchors(runs: DataFrame) -> DataFrame:
@@ -159,9 +160,9 @@ def with_longer_anchors(runs: DataFrame) -> DataFrame:
     """
     done, reach = [], LENGTH - ANCHOR
     for width in (64, 16, 4, 1):
-        mixed = runs.where("surroundings IS NOT NULL")
+        busy = runs.where("busy")
         crowded = stored(
-            mixed.select("key", "digest").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+            busy.select("key", "digest").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > CROWD).select("key"), "crowded")
         if crowded.isEmpty():
             break
@@ -171,11 +172,11 @@ def with_longer_anchors(runs: DataFrame) -> DataFrame:
         near, far = F.greatest("right", low), F.least("left", high)
         common = F.substring("surroundings", F.col("left") - low + 1, low + ANCHOR + reach - high)
         text = F.substring("surroundings", F.col("left") - far + 1, far - near + LENGTH)
-        parts = mixed.join(crowded, "key").withColumn("part", F.explode(F.sequence(
+        parts = busy.join(crowded, "key").withColumn("part", F.explode(F.sequence(
             F.floor(F.col("right") / width).cast("int"), F.floor(F.col("left") / width).cast("int"))))
         runs = stored(parts.select(
             "owner", "size", (F.col("start") + F.col("left") - far).alias("start"), F.xxhash64("key", "part", common).alias("key"),
-            F.xxhash64(text).alias("digest"), far.alias("left"), near.alias("right"), text.alias("surroundings")), "runs")
+            F.xxhash64(text).alias("digest"), far.alias("left"), near.alias("right"), text.alias("surroundings"), "busy"), "runs")
     for part in done:
         runs = runs.unionByName(part)
     return runs
@@ -307,7 +308,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", text).alias("owner"), text.alias("text"))
     runs = with_longer_anchors(stored(candidate_runs(rows), "runs"))
     spans = (
-        runs.drop("surroundings").join(repeated_windows(runs), ["key", "digest"])
+        runs.drop("surroundings", "busy").join(repeated_windows(runs), ["key", "digest"])
         .groupBy("owner", "size").agg(F.collect_set(F.struct(
             (F.col("start") + F.col("first")).alias("from"), (F.col("start") + F.col("last") + LENGTH).alias("to"))).alias("spans"))
     )
