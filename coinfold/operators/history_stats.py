@@ -95,8 +95,8 @@ CORRELATION_SCHEMA = "symbol_a string, symbol_b string, days bigint, correlation
 def _block_pair_correlations(min_days: int):
     """Correlations for all symbol pairs of two symbol blocks, with matrix products.
 
-    Each input group holds the returns of block ``a`` (side 0) and block ``b``
-    (side 1). Dense date x symbol matrices with a presence mask give, for every
+    Each input group holds the return series of block ``a`` (side 0) and block
+    ``b`` (side 1), one row per symbol. Dense date x symbol matrices with a presence mask give, for every
     pair at once, the sums over the dates both symbols share.
     """
 
@@ -106,17 +106,16 @@ def _block_pair_correlations(min_days: int):
         right = pdf[pdf["side"] == 1] if block_a != block_b else left
         if left.empty or right.empty:
             return pd.DataFrame(columns=["symbol_a", "symbol_b", "days", "correlation"])
-        dates = np.union1d(left["day"].to_numpy(), right["day"].to_numpy())
+        dates = np.unique(np.concatenate([*left["days"], *right["days"]]))
 
         def dense(part: pd.DataFrame):
-            symbols = np.sort(part["symbol"].unique())
-            rows = np.searchsorted(dates, part["day"].to_numpy())
-            cols = np.searchsorted(symbols, part["symbol"].to_numpy())
-            values = np.zeros((len(dates), len(symbols)))
-            present = np.zeros((len(dates), len(symbols)))
-            values[rows, cols] = part["ret"].to_numpy()
-            present[rows, cols] = 1.0
-            return symbols, values, present
+            values = np.zeros((len(dates), len(part)))
+            present = np.zeros((len(dates), len(part)))
+            for col, (days, moves) in enumerate(zip(part["days"], part["moves"])):
+                rows = np.searchsorted(dates, days)
+                values[rows, col] = moves
+                present[rows, col] = 1.0
+            return part["symbol"].to_numpy(), values, present
 
         sa, xa, ma = dense(left)
         sb, xb, mb = dense(right)
@@ -154,21 +153,25 @@ def _block_pair_correlations(min_days: int):
     return run
 
 
-def price_correlation(returns: DataFrame, min_days: int = 30, block_size: int = 256) -> DataFrame:
+def price_correlation(returns: DataFrame, min_days: int = 30, block_size: int = 1024) -> DataFrame:
     """Pearson correlation of daily returns for every symbol pair with ``min_days`` common days.
 
     Symbols are hashed into blocks of about ``block_size``; every pair of
     blocks is one task that forms all its pairs with matrix products, so no
-    per-date pair rows are ever emitted or shuffled. Each return row is sent
-    to one task per block, and a task holds two blocks' worth of history.
+    per-date pair rows are ever emitted or shuffled. A symbol's returns, at
+    most one a day, travel as one row of two arrays. That row is sent to one
+    task per block, and a task holds two blocks' worth of history.
     """
     # Only sizes the blocks, so an estimate that combines map-side will do.
     symbols = returns.agg(F.approx_count_distinct("symbol").alias("n")).first()["n"]
     blocks = max(1, math.ceil(symbols / block_size))
-    tagged = returns.select(
+    series = returns.groupBy("symbol").agg(
+        F.collect_list(F.struct(F.unix_date("date").alias("day"), F.col("return").alias("move"))).alias("series")
+    )
+    tagged = series.select(
         "symbol",
-        F.unix_date("date").alias("day"),
-        F.col("return").alias("ret"),
+        F.col("series.day").alias("days"),
+        F.col("series.move").alias("moves"),
         F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int").alias("block"),
     )
     all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
@@ -178,16 +181,16 @@ def price_correlation(returns: DataFrame, min_days: int = 30, block_size: int =
         F.explode(F.filter(all_blocks, lambda o: o >= F.col("block"))).alias("block_b"),
         F.lit(0).alias("side"),
         "symbol",
-        "day",
-        "ret",
+        "days",
+        "moves",
     )
     as_second = tagged.select(
         F.explode(F.filter(all_blocks, lambda o: o < F.col("block"))).alias("block_a"),
         F.col("block").alias("block_b"),
         F.lit(1).alias("side"),
         "symbol",
-        "day",
-        "ret",
+        "days",
+        "moves",
     )
     pairs = as_first.unionByName(as_second)
     return pairs.groupBy("block_a", "block_b").applyInPandas(_block_pair_correlations(min_days), CORRELATION_SCHEMA)
