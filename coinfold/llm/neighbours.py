@@ -116,13 +116,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
         .where(F.col("vec_id").isNotNull() & usable(F.col("vector"))), "vectors")
     total, queries = rows.agg(F.count(F.lit(1)), F.count_if("query")).first()
     blocks, query_blocks = (max(1, math.ceil(n / BLOCK_ROWS)) for n in (total, queries))
-    spread = F.xxhash64("vec_id")
     width = F.size("vector").alias("width")
+
+    def dealt(among: int) -> Column:
+        # An integer like the exploded numbers: keys of two types would send the halves of a pair to different tasks.
+        return F.pmod(F.xxhash64("vec_id"), F.lit(among)).cast("int")
+
     # Each vector meets every query block, and each query every vector block.
-    left = rows.select(width, F.pmod(spread, F.lit(blocks)).alias("block"),
+    left = rows.select(width, dealt(blocks).alias("block"),
                        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("queries"), "vec_id", "vector")
     right = rows.where("query").dropDuplicates(["vec_id", "vector"]).select(width, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-                                       F.pmod(spread, F.lit(query_blocks)).alias("queries"), "vec_id", "vector")
+                                       dealt(query_blocks).alias("queries"), "vec_id", "vector")
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         flat = table["vector"].combine_chunks().flatten().to_numpy()

@@ -136,6 +136,27 @@ def test_neighbours_match_full_search(spark):
     assert [i for i, _ in got[0][:2]] == [5, 9]
 
 
+def test_neighbours_come_from_every_block(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 60)
+    matrix = np.random.default_rng(3).normal(size=(600, 16))
+    frame = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<double>")
+    # Small tables would else be merged into one task.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = neighbours.nearest(frame, F.col("vec_id") % 5 == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    got = defaultdict(set)
+    for r in found:
+        got[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(0, 600, 5):
+        distance = ((matrix - matrix[q]) ** 2).sum(axis=1)
+        distance[q] = np.inf
+        hits += len(got[q] & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.98 * 1200
+
+
 def test_repeated_query_has_one_list(spark):
     rows = [(0, [0.5, 1.0])] * 2 + [(i, [float(i), 1.0]) for i in range(1, 15)]
     found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0).collect()
