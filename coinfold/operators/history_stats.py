@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,65 +92,63 @@ def latest_stored_prices(history: DataFrame, as_of: dt.date) -> DataFrame:
 # -- pairwise correlation ---------------------------------------------------
 
 CORRELATION_SCHEMA = "symbol_a string, symbol_b string, days bigint, correlation double"
+# Symbols of the first block whose pairs are formed at a time.
+STRIP = 128
 
 
 def _block_pair_correlations(min_days: int):
     """Correlations for all symbol pairs of two symbol blocks, with matrix products.
 
     Each input group holds the return series of block ``a`` (side 0) and block
-    ``b`` (side 1), one row per symbol. Dense date x symbol matrices with a presence mask give, for every
-    pair at once, the sums over the dates both symbols share.
+    ``b`` (side 1), one row per symbol. Dense date x symbol matrices with a
+    presence mask give, for many pairs at once, the sums over the dates both
+    symbols share. Pairs leave the task by strips of the first block, so that
+    it never holds all pairs of two blocks.
     """
 
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        block_a, block_b = key
-        left = pdf[pdf["side"] == 0]
-        right = pdf[pdf["side"] == 1] if block_a != block_b else left
-        if left.empty or right.empty:
-            return pd.DataFrame(columns=["symbol_a", "symbol_b", "days", "correlation"])
-        dates = np.unique(np.concatenate([*left["days"], *right["days"]]))
-
-        def dense(part: pd.DataFrame):
-            values = np.zeros((len(dates), len(part)))
-            present = np.zeros((len(dates), len(part)))
-            for col, (days, moves) in enumerate(zip(part["days"], part["moves"])):
-                rows = np.searchsorted(dates, days)
-                values[rows, col] = moves
-                present[rows, col] = 1.0
-            return part["symbol"].to_numpy(), values, present
-
-        sa, xa, ma = dense(left)
-        sb, xb, mb = dense(right)
-        n = ma.T @ mb
-        sx = xa.T @ mb
-        sy = ma.T @ xb
-        sxx = (xa * xa).T @ mb
-        syy = ma.T @ (xb * xb)
-        sxy = xa.T @ xb
-        ia, ib = np.nonzero(n >= min_days)
-        if block_a == block_b:
-            keep = sa[ia] < sb[ib]
-            ia, ib = ia[keep], ib[keep]
-        nn = n[ia, ib]
-        cov = sxy[ia, ib] - sx[ia, ib] * sy[ia, ib] / nn
-        vx = sxx[ia, ib] - sx[ia, ib] ** 2 / nn
-        vy = syy[ia, ib] - sy[ia, ib] ** 2 / nn
-        # A constant series leaves only rounding noise in its variance.
-        tiny = 1e-12
-        flat = (vx <= tiny * np.maximum(sxx[ia, ib], 1e-300)) | (vy <= tiny * np.maximum(syy[ia, ib], 1e-300))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            corr = np.where(flat, np.nan, cov / np.sqrt(np.abs(vx) * np.abs(vy)))
-        corr = np.clip(corr, -1.0, 1.0)
-        first, second = sa[ia], sb[ib]
-        out = pd.DataFrame(
-            {
-                "symbol_a": np.where(first < second, first, second),
-                "symbol_b": np.where(first < second, second, first),
-                "days": nn.astype("int64"),
-                "correlation": [None if math.isnan(c) else float(c) for c in corr],
-            }
-        )
-        return out
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        same_block = key[0].as_py() == key[1].as_py()
+        sides = [rows.filter(pc.equal(rows["side"], side)) for side in ((0,) if same_block else (0, 1))]
+        if not all(side.num_rows for side in sides):
+            return
+        dates = pc.unique(pc.list_flatten(rows["days"])).sort().to_numpy()
+        symbols = pa.concat_arrays([side["symbol"].combine_chunks() for side in sides])
+        rank = np.unique(symbols.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+
+        def dense(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            values, present = np.zeros((2, len(dates), side.num_rows))
+            at = np.searchsorted(dates, pc.list_flatten(side["days"]).to_numpy()), pc.list_parent_indices(side["days"]).to_numpy()
+            values[at], present[at] = pc.list_flatten(side["moves"]).to_numpy(), 1.0
+            return values, present
+
+        left = dense(sides[0])
+        xb, mb = left if same_block else dense(sides[1])
+        squares = xb * xb
+        for start in range(0, sides[0].num_rows, STRIP):
+            xa, ma = (x[:, start : start + STRIP] for x in left)
+            n = ma.T @ mb
+            ia, ib = np.nonzero(n >= min_days)
+            first, second = ia + start, ib + (0 if same_block else sides[0].num_rows)
+            if same_block:
+                keep = rank[first] < rank[second]
+                ia, ib, first, second = ia[keep], ib[keep], first[keep], second[keep]
+            nn, sx, sy, sxx, syy, sxy = (
+                x[ia, ib] for x in (n, xa.T @ mb, ma.T @ xb, (xa * xa).T @ mb, ma.T @ squares, xa.T @ xb))
+            cov = sxy - sx * sy / nn
+            vx = sxx - sx**2 / nn
+            vy = syy - sy**2 / nn
+            # A constant series leaves only rounding noise in its variance.
+            tiny = 1e-12
+            flat = (vx <= tiny * np.maximum(sxx, 1e-300)) | (vy <= tiny * np.maximum(syy, 1e-300))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                corr = np.where(flat, np.nan, cov / np.sqrt(np.abs(vx) * np.abs(vy)))
+            swap = rank[first] > rank[second]
+            first, second = np.where(swap, second, first), np.where(swap, first, second)
+            yield pa.RecordBatch.from_arrays(
+                [symbols.take(pa.array(first)), symbols.take(pa.array(second)), pa.array(nn.astype("int64")),
+                 pa.array(np.clip(corr, -1.0, 1.0), mask=np.isnan(corr))],
+                ["symbol_a", "symbol_b", "days", "correlation"])
 
     return run
 
@@ -165,7 +165,7 @@ def price_correlation(returns: DataFrame, min_days: int = 30, block_size: int =
     # Only sizes the blocks, so an estimate that combines map-side will do.
     symbols = returns.agg(F.approx_count_distinct("symbol").alias("n")).first()["n"]
     blocks = max(1, math.ceil(symbols / block_size))
-    series = returns.groupBy("symbol").agg(
+    series = returns.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.collect_list(F.struct(F.unix_date("date").alias("day"), F.col("return").alias("move"))).alias("series")
     )
     tagged = series.select(
@@ -193,4 +193,4 @@ def price_correlation(returns: DataFrame, min_days: int = 30, block_size: int =
         "moves",
     )
     pairs = as_first.unionByName(as_second)
-    return pairs.groupBy("block_a", "block_b").applyInPandas(_block_pair_correlations(min_days), CORRELATION_SCHEMA)
+    return pairs.groupBy("block_a", "block_b").applyInArrow(_block_pair_correlations(min_days), CORRELATION_SCHEMA)

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
+
 from coinfold.operators import constraints, history_stats
 from coinfold.schemas import LEDGER, MARKET_SNAPSHOT, PRICE_HISTORY, SYMBOL_TO_ID
 
@@ -95,3 +98,18 @@ def test_correlation_over_common_days(spark):
         ("a", "d"): (4, None), ("b", "d"): (4, None), ("c", "d"): (4, None), ("d", "e"): (3, None),
         ("a", "e"): (3, 0.5), ("b", "e"): (3, 0.5), ("c", "e"): (3, -0.5),
     }
+
+
+def test_pairs_of_two_blocks_leave_in_strips():
+    moves = np.random.default_rng(4).normal(size=(310, 40))
+    names = [f"c{i:03}" for i in range(310)]
+    rows = pa.table({
+        "side": [0] * 300 + [1] * 10, "symbol": names[5:305] + names[:5] + names[305:],
+        "days": [list(range(40))] * 310, "moves": [*moves[5:305].tolist(), *moves[:5].tolist(), *moves[305:].tolist()]})
+    run = history_stats._block_pair_correlations(30)
+    batches = list(run((pa.scalar(0), pa.scalar(1)), iter(rows.to_batches())))
+    assert [b.num_rows for b in batches] == [1280, 1280, 440]
+    want = np.corrcoef(moves)
+    found = {(a, b): c for batch in batches for a, b, _, c in zip(*(column.to_pylist() for column in batch.columns))}
+    assert set(found) == {tuple(sorted((a, b))) for a in names[5:305] for b in names[:5] + names[305:]}
+    assert all(abs(c - want[int(a[1:]), int(b[1:])]) < 1e-9 for (a, b), c in found.items())
