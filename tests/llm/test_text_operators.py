@@ -10,6 +10,8 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -403,6 +405,37 @@ def test_byte_model_tells_long_contexts_and_other_scripts_apart(spark):
     assert score["привет"] > score["превит"] + 3
 
 
+COUNT_MANY_WORDS = """
+import re
+import numpy as np
+import pyarrow as pa
+from coinfold.llm import language_model
+
+def held():
+    return int(re.search(r"Anonymous: +([0-9]+)", open("/proc/self/smaps_rollup").read())[1]) / 1024
+
+def batches():
+    rng = np.random.default_rng(1)
+    for _ in range(3):
+        numbers = (rng.pareto(0.5, (5_000, 500)) * 1_000 % 1e9).astype(int)
+        yield pa.record_batch({"text": [" ".join(map(str, row)) for row in numbers.tolist()]})
+        del numbers
+
+for _ in batches():
+    pass
+before, most = held(), 0
+for _ in language_model.counted_words(batches()):
+    most = max(most, held())
+print(most - before)
+"""
+
+
+def test_counting_words_gives_memory_back():
+    env = os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    grown = subprocess.run([sys.executable, "-c", COUNT_MANY_WORDS], check=True, capture_output=True, text=True, env=env)
+    assert float(grown.stdout) < 120  # MB
+
+
 def test_main_text_follows_the_host(spark):
     page = ("<html><head><title>t</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>ok?</div>"
             "<div class='post-%d'><h2>T &amp; U</h2><p>first  <b>part<br>here<p>second</div><div id='comments'><p>nice, very nice comment</div>"
